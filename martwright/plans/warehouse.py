@@ -15,7 +15,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators import approx, dimensions, facts, history, ingest, orders, quality, trip_marts, trips
+from martwright.plans import order_marts as order_mart_job
+from martwright.plans import quality_report as quality_job
+from martwright.plans import trip_load
+from martwright.plans import trip_marts as trip_mart_job
+from martwright.sources.sinks import publish_table
 from martwright.sources.tables import read_table
+from martwright.sources.workspace import fresh_location
 
 # Clock used by the freshness check of the stored trip table.
 FRESHNESS_AS_OF = datetime(2024, 4, 11, 0, 0, 0)
@@ -320,3 +326,44 @@ def reject_reasons_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.conflicting_duplicate_lines(_lines(spark, data_dir))
+
+
+def _load(spark: SparkSession, data_dir: str) -> trip_load.LoadStore:
+    store = trip_load.LoadStore(fresh_location(spark, "trip_load"))
+    trip_load.create_store(spark, store, _trips(spark, data_dir))
+    return trip_load.ingest_trip_files(spark, _lines(spark, data_dir), store, run_id="load")
+
+
+def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_load.read_store(spark, _load(spark, data_dir))["trips"]
+
+
+def trip_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_load.read_store(spark, _load(spark, data_dir))["load_report"]
+
+
+def ingest_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_load.read_store(spark, _load(spark, data_dir))["run_log"]
+
+
+# Published marts
+
+
+def upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    changes = history.newest_version(_corrections(spark, data_dir))
+    merged = history.upsert(_trips(spark, data_dir), changes, "trip_id")
+    return publish_table(merged, fresh_location(spark, "upsert_trips"))
+
+
+def refresh_trip_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    zones = read_table(spark, data_dir, "taxi_zones")
+    return trip_mart_job.refresh_trip_marts(spark, _trips(spark, data_dir), zones, fresh_location(spark, "trip_marts"))
+
+
+def refresh_order_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_mart_job.refresh_order_marts(spark, _orders(spark, data_dir), fresh_location(spark, "order_marts"))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = quality_job.quality_report(_trips(spark, data_dir), _orders(spark, data_dir))
+    return publish_table(report, fresh_location(spark, "quality_report"))
