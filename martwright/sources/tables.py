@@ -48,7 +48,8 @@ def read_trip_csv(
 
     Columns are found by header name, in any order, and every field stays text
     so that parsing decides what is malformed.  ``received`` is an optional
-    manifest ``(source_file, received_at)``; without it the landing time is the
+    manifest ``(source_file, received_at)`` keyed by Spark's file URI (``file:/...``,
+    ``s3a://...``); without it the landing time is the
     file's modification time in UTC.
 
     Line numbers are computed without sorting a whole file in one task: each
