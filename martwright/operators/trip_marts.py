@@ -5,35 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import calendar_day, day_of_week, duration_minutes, exact_mean, is_weekend
+from martwright.functions import calendar_day, day_of_week, duration_minutes, exact_mean, is_weekend, rounded_ratio
 from martwright.functions.money import PERCENT_TYPE
 
 
-def _trip_measures():
-    """total_trips, total_revenue and the two exact rounded means of the daily mart."""
-    return [
+def trip_measure_parts(clean: DataFrame, *keys) -> DataFrame:
+    """Additive parts of the daily-mart measures per group: counts and exact decimal sums.
+
+    The parts of two groups combine by addition, so batch marts and streaming
+    state share them and means are divided and rounded only once, at the end.
+    """
+    percent = F.col("tip_percentage").cast(PERCENT_TYPE)
+    return clean.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_trips"),
         F.sum("total_amount").alias("total_revenue"),
-        exact_mean("trip_distance").alias("avg_trip_distance"),
-        # The mean is of the already rounded per-trip percentages, summed as exact decimals.
-        exact_mean("tip_percentage", as_decimal=PERCENT_TYPE).alias("avg_tip_percentage"),
-    ]
+        F.sum("trip_distance").alias("_distance_sum"),
+        F.count("trip_distance").alias("_distance_n"),
+        F.sum(percent).alias("_percent_sum"),
+        F.count(percent).alias("_percent_n"),
+    )
+
+
+def finish_trip_measures(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """The daily-mart measures from their additive parts: exact means rounded half away from zero."""
+    return parts.select(
+        *keys,
+        F.col("total_trips").cast("long").alias("total_trips"),
+        F.col("total_revenue").cast("decimal(20,2)").alias("total_revenue"),
+        rounded_ratio(F.col("_distance_sum"), F.col("_distance_n")).alias("avg_trip_distance"),
+        rounded_ratio(F.col("_percent_sum"), F.col("_percent_n")).alias("avg_tip_percentage"),
+    )
 
 
 def daily_revenue(clean: DataFrame) -> DataFrame:
     """Per pickup day: trips, revenue, mean distance and mean tip percentage, newest day first."""
-    return (
-        clean.groupBy(calendar_day("pickup_datetime").alias("pickup_date"))
-        .agg(*_trip_measures())
-        .orderBy(F.col("pickup_date").desc_nulls_first())
-    )
+    parts = trip_measure_parts(clean, calendar_day("pickup_datetime").alias("pickup_date"))
+    return finish_trip_measures(parts, ["pickup_date"]).orderBy(F.col("pickup_date").desc_nulls_first())
 
 
 def monthly_trip_revenue(clean: DataFrame) -> DataFrame:
     """The daily mart's measures grouped by pickup year and month."""
-    return clean.groupBy(
-        F.year("pickup_datetime").alias("year"), F.month("pickup_datetime").alias("month")
-    ).agg(*_trip_measures())
+    ts = F.col("pickup_datetime")
+    parts = trip_measure_parts(clean, F.year(ts).alias("year"), F.month(ts).alias("month"))
+    return finish_trip_measures(parts, ["year", "month"])
 
 
 def long_trip_revenue(long: DataFrame) -> DataFrame:
