@@ -112,44 +112,55 @@ def conflicting_duplicate_lines(lines: DataFrame) -> DataFrame:
 class LoadPlan:
     """What loading a set of landed files into a stored trip table does.
 
-    ``inserted`` holds the new trip rows (stored columns), ``report`` one row
-    per file with its line counts and status, and ``rejected`` the lines that
-    failed parsing, with their reason.
+    ``outcome`` has one row per (file, trip id) of the passing files: the
+    first parsable line's values, how many lines repeat it and whether this
+    file inserts the trip.  ``inserted`` (new trip rows), ``report`` (one row
+    per file with its line counts and status) and ``rejected`` (lines that
+    failed parsing, with their reason) derive from it and the lines.
     """
 
+    outcome: DataFrame
     inserted: DataFrame
     report: DataFrame
     rejected: DataFrame
 
 
+def stored_among(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``trip_id`` values of ``candidates`` that the stored table already holds.
+
+    The stored table is the large side: it is projected to its key and
+    semi-joined against the candidates, so adaptive execution can broadcast
+    the (small) candidate ids and scan the stored keys without shuffling them.
+    """
+    return stored.select("trip_id").join(candidates.select("trip_id"), "trip_id", "left_semi").distinct()
+
+
 def plan_trip_load(lines: DataFrame, stored: DataFrame, min_rows: int = MIN_ROWS) -> LoadPlan:
     """Plan the load of ``lines`` (any number of files) into the ``stored`` trip table."""
     gate = batch_row_gate(lines, min_rows)
-    passing = gate.where("passes").select("source_file")
-    parsed = parsed_trip_lines(lines).join(passing, "source_file", "left_semi")
+    passing = gate.where("passes").select("source_file", F.col("received_at").alias("_received"))
+    parsed = parsed_trip_lines(lines).join(passing, "source_file")
     values = [c for c in PARSED_COLUMNS if c not in ("source_file", "trip_id")]
-    # First parsable line of each (file, trip); n counts its repeats in the file.
-    firsts = parsed.groupBy("source_file", "trip_id").agg(
+    # First parsable line of each (file, trip); _n counts its lines in the file.
+    firsts = parsed.groupBy("source_file", "_received", "trip_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min(F.struct(*values)).alias("_v")
     )
     # The earliest passing file wins a trip: landing time first, then file name.
-    file_order = gate.select("source_file", F.col("received_at").alias("_received"))
-    ordered = firsts.join(file_order, "source_file")
-    winners = ordered.groupBy("trip_id").agg(
-        F.min(F.struct("_received", "source_file", "_v")).alias("_w")
+    winners = firsts.groupBy("trip_id").agg(F.min(F.struct("_received", "source_file")).alias("_w"))
+    known = stored_among(stored, winners).withColumn("_stored", F.lit(True))
+    outcome = (
+        firsts.join(winners, "trip_id")
+        .join(known, "trip_id", "left")
+        .select(
+            "source_file",
+            "trip_id",
+            "_n",
+            "_v",
+            (F.col("_stored").isNull() & (F.col("_w.source_file") == F.col("source_file"))).alias("_inserted"),
+        )
     )
-    stored_ids = stored.select("trip_id").where(F.col("trip_id").isNotNull()).distinct().withColumn("_stored", F.lit(True))
-    winners = winners.join(stored_ids, "trip_id", "left")
-    inserted = winners.where(F.col("_stored").isNull()).select(
-        "trip_id", *[F.col(f"_w._v.{c}").alias(c) for c in TRIP_COLUMNS if c != "trip_id"]
-    ).select(*TRIP_COLUMNS)
-
-    outcome = firsts.join(
-        winners.select("trip_id", F.col("_w.source_file").alias("_winner"), "_stored"), "trip_id"
-    ).select(
-        "source_file",
-        "_n",
-        (F.col("_stored").isNull() & (F.col("_winner") == F.col("source_file"))).alias("_inserted"),
+    inserted = outcome.where("_inserted").select(
+        "trip_id", *[F.col(f"_v.{c}").alias(c) for c in TRIP_COLUMNS if c != "trip_id"]
     )
     per_file = outcome.groupBy("source_file").agg(
         F.sum(F.col("_n") - 1).alias("_dup"),
@@ -178,7 +189,7 @@ def plan_trip_load(lines: DataFrame, stored: DataFrame, min_rows: int = MIN_ROWS
             F.when(complete, "COMPLETE").otherwise("INSUFFICIENT_DATA").alias("status"),
         )
     )
-    return LoadPlan(inserted=inserted, report=report, rejected=rejected)
+    return LoadPlan(outcome=outcome, inserted=inserted, report=report, rejected=rejected)
 
 
 def load_trip_lines(lines: DataFrame, stored: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:

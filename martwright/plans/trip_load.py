@@ -37,9 +37,15 @@ REJECTED_SCHEMA = "source_file string, line_number bigint, raw_trip_id string, r
 
 @dataclass(frozen=True)
 class LoadStore:
-    """Locations of the four tables of a load store."""
+    """Locations of the four tables of a load store.
+
+    ``base`` optionally names an existing trip table that the store extends
+    without copying it: the stored trips are its rows plus the rows the
+    loads append under ``trips``.
+    """
 
     location: str
+    base: str | None = None
 
     @property
     def trips(self) -> str:
@@ -72,6 +78,14 @@ def create_store(spark: SparkSession, store: LoadStore, initial: DataFrame | Non
     rows.write.mode("overwrite").parquet(store.trips)
 
 
+def stored_trips(spark: SparkSession, store: LoadStore) -> DataFrame:
+    """The stored trip table: the base table, if any, plus every appended row."""
+    appended = spark.read.schema(TRIP_SCHEMA).parquet(store.trips)
+    if store.base is None:
+        return appended
+    return conform(spark.read.parquet(store.base), TRIP_SCHEMA).unionByName(appended)
+
+
 def ingest_trip_files(
     spark: SparkSession,
     lines: DataFrame,
@@ -94,8 +108,9 @@ def ingest_trip_files(
     pending = lines.join(logged, "source_file", "left_anti")
     pending_files = pending.select("source_file").distinct()
 
-    stored = spark.read.schema(TRIP_SCHEMA).parquet(store.trips)
-    plan = plan_trip_load(pending, stored, min_rows)
+    plan = plan_trip_load(pending, stored_trips(spark, store), min_rows)
+    # The per-(file, trip) outcome feeds both the report and the inserted rows.
+    outcome = plan.outcome.persist()
 
     # 1. The report is taken before any trip is written: once trips are appended
     #    the same plan would count them as already stored.
@@ -105,6 +120,7 @@ def ingest_trip_files(
 
     # 2. New trip ids only; repeating this step after a stop inserts nothing twice.
     append_rows(plan.inserted, store.trips)
+    outcome.unpersist()
 
     # 3. Quarantine, skipping lines already quarantined by an interrupted run.
     quarantined = _read_or_empty(spark, store.rejected, REJECTED_SCHEMA).select("source_file", "line_number")
@@ -127,7 +143,7 @@ def ingest_trip_files(
 def read_store(spark: SparkSession, store: LoadStore) -> dict[str, DataFrame]:
     """The four tables of a load store."""
     return {
-        "trips": spark.read.schema(TRIP_SCHEMA).parquet(store.trips),
+        "trips": stored_trips(spark, store),
         "rejected_lines": _read_or_empty(spark, store.rejected, REJECTED_SCHEMA),
         "load_report": _read_or_empty(spark, store.report, REPORT_SCHEMA),
         "run_log": _read_or_empty(spark, store.run_log, RUN_LOG_SCHEMA),

@@ -329,8 +329,8 @@ def conflicting_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _load(spark: SparkSession, data_dir: str) -> trip_load.LoadStore:
-    store = trip_load.LoadStore(fresh_location(spark, "trip_load"))
-    trip_load.create_store(spark, store, _trips(spark, data_dir))
+    base = f"{data_dir.rstrip('/')}/taxi_trips.parquet"
+    store = trip_load.LoadStore(fresh_location(spark, "trip_load"), base=base)
     return trip_load.ingest_trip_files(spark, _lines(spark, data_dir), store, run_id="load")
 
 

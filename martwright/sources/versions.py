@@ -46,3 +46,11 @@ def next_version(spark: SparkSession, location: str) -> str:
     """Folder for the version after the newest completed one."""
     found = _versions(spark, location)
     return f"{location.rstrip('/')}/v{(found[-1] + 1 if found else 1):05d}"
+
+
+def has_partitions(spark: SparkSession, location: str, column: str) -> bool:
+    """Whether ``location`` holds at least one completed ``column=<value>`` partition folder."""
+    fs, path, jvm = _fs(spark, location)
+    if not fs.exists(path):
+        return False
+    return any(s.isDirectory() and s.getPath().getName().startswith(f"{column}=") for s in fs.listStatus(path))
