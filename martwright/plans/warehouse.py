@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators import approx, dimensions, facts, history, ingest, orders, quality, trip_marts, trips
+from martwright.plans import late_delivery, nightly
 from martwright.plans import order_marts as order_mart_job
 from martwright.plans import quality_report as quality_job
 from martwright.plans import trip_load
@@ -367,3 +368,27 @@ def refresh_order_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = quality_job.quality_report(_trips(spark, data_dir), _orders(spark, data_dir))
     return publish_table(report, fresh_location(spark, "quality_report"))
+
+
+# Learning
+
+
+def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_delivery.train_late_delivery_model(_delivered(spark, data_dir))[1]
+
+
+# The daily schedule
+
+
+def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nightly.nightly_run(
+        spark,
+        _lines(spark, data_dir),
+        f"{data_dir.rstrip('/')}/taxi_trips.parquet",
+        _corrections(spark, data_dir),
+        _orders(spark, data_dir),
+        read_table(spark, data_dir, "taxi_zones"),
+        fresh_location(spark, "nightly"),
+        run_id="nightly",
+        as_of=FRESHNESS_AS_OF,
+    )
