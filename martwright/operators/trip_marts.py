@@ -140,3 +140,25 @@ def revenue_change(before: DataFrame, after: DataFrame) -> DataFrame:
         "revenue_after",
         (F.coalesce("revenue_after", zero) - F.coalesce("revenue_before", zero)).cast("decimal(21,2)").alias("revenue_change"),
     )
+
+
+def hourly_trip_profile(clean: DataFrame) -> DataFrame:
+    """Trips, revenue and mean duration per pickup hour (0-23; NULL pickup is its own row)."""
+    return clean.groupBy(F.hour("pickup_datetime").alias("pickup_hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.avg(F.col("trip_duration_min").cast("double")).alias("avg_duration_min"),
+    )
+
+
+def refund_trips_by_day(trips: DataFrame) -> DataFrame:
+    """Per pickup day of the stored trips: zero-fare and negative-fare trips and the refunded total."""
+    return (
+        trips.where(F.col("fare_amount") <= 0)
+        .groupBy(calendar_day("pickup_datetime").alias("pickup_date"))
+        .agg(
+            F.count_if(F.col("fare_amount") == 0).alias("zero_fare_trips"),
+            F.count_if(F.col("fare_amount") < 0).alias("negative_fare_trips"),
+            F.sum(F.when(F.col("fare_amount") < 0, F.col("fare_amount"))).alias("refunded_fare"),
+        )
+    )

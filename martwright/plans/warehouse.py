@@ -109,6 +109,14 @@ def tip_by_passenger_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_marts.tip_by_passenger_count(_clean(spark, data_dir))
 
 
+def hourly_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_marts.hourly_trip_profile(_clean(spark, data_dir))
+
+
+def refund_trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_marts.refund_trips_by_day(_trips(spark, data_dir))
+
+
 def load_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_marts.load_lag_profile(_trips(spark, data_dir))
 
