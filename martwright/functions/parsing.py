@@ -18,8 +18,8 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1
 
 
 def _shaped(text: Column, pattern: str, target: str) -> Column:
-    core = F.regexp_extract(text, pattern, 1)
-    return F.when(text.rlike(pattern), core.try_cast(target))
+    # One regular-expression pass: a text that does not match extracts as empty, which casts to NULL.
+    return F.regexp_extract(text, pattern, 1).try_cast(target)
 
 
 def parse_bigint(text: "Column | str") -> Column:
