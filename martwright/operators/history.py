@@ -212,3 +212,18 @@ def full_refresh_gap(incremental: DataFrame, refreshed: DataFrame, key: str = "t
         .when(~F.col("_i").eqNullSafe(F.col("_r")), "stale")
     )
     return both.select(key, issue.alias("issue")).where(F.col("issue").isNotNull())
+
+
+def insert_new(target: DataFrame, batch: DataFrame, key: str, order_by: list[str]) -> DataFrame:
+    """Rows of ``batch`` to append to ``target``: the first row per key by ``order_by``, for keys not stored yet.
+
+    Stored rows are never changed.  The first row per key is a ``min`` over a
+    struct led by the ordering columns, so a key repeated very often is
+    reduced map-side; the stored keys are semi-joined against the batch's
+    keys so the small side can be broadcast.
+    """
+    others = [c for c in batch.columns if c != key and c not in order_by]
+    firsts = batch.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*order_by, *others)).alias("_first"))
+    stored = target.select(key).join(firsts.select(key), key, "left_semi")
+    fresh = firsts.join(stored, key, "left_anti")
+    return fresh.select(key, *[F.col(f"_first.{c}").alias(c) for c in [*order_by, *others]]).select(*batch.columns)

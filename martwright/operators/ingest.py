@@ -61,6 +61,21 @@ def parsed_trip_lines(lines: DataFrame) -> DataFrame:
     ).select(*PARSED_COLUMNS)
 
 
+def parse_trips(raw: DataFrame, loaded_at=None) -> DataFrame:
+    """Typed trips from text lines: the ten stored columns, fully parsed lines only.
+
+    ``loaded_at`` (a datetime) stamps every row; without it a line takes its
+    file's ``received_at``.
+    """
+    rows = raw if "received_at" in raw.columns else raw.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    for c in ("source_file", "line_number"):
+        if c not in rows.columns:
+            rows = rows.withColumn(c, F.lit(None).cast("string" if c == "source_file" else "long"))
+    if loaded_at is not None:
+        rows = rows.withColumn("received_at", F.lit(loaded_at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
+    return parsed_trip_lines(rows).select(*TRIP_COLUMNS)
+
+
 def rejected_trip_lines(lines: DataFrame) -> DataFrame:
     """Lines that fail parsing, with the raw trip id text and the first failing field."""
     return (
@@ -192,6 +207,16 @@ def plan_trip_load(lines: DataFrame, stored: DataFrame, min_rows: int = MIN_ROWS
     return LoadPlan(outcome=outcome, inserted=inserted, report=report, rejected=rejected)
 
 
+def load_stats(report: DataFrame) -> DataFrame:
+    """Totals of a load report: lines read, rejected, repeated, already stored and inserted."""
+    counts = ["rows_read", "rows_rejected", "rows_duplicate", "rows_already_stored", "rows_inserted"]
+    return report.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("status") == "COMPLETE").alias("files_loaded"),
+        *[F.sum(c).cast("long").alias(c) for c in counts],
+    )
+
+
 def load_trip_lines(lines: DataFrame, stored: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     """The stored trip table after loading ``lines``: every stored row plus the inserted trips."""
     return stored.select(*TRIP_COLUMNS).unionByName(plan_trip_load(lines, stored, min_rows).inserted)

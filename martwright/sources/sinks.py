@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from martwright.sources.schemas import RUN_LOG_SCHEMA
 
 
 def _is_path(target: str) -> bool:
@@ -33,3 +37,17 @@ def append_rows(df: DataFrame, target: str, fmt: str = "parquet") -> None:
         writer.save(target)
     else:
         writer.saveAsTable(target)
+
+
+def append_run_log(
+    spark: SparkSession,
+    target: str,
+    run_id: str,
+    run_date: date,
+    status: str,
+    created_at: datetime,
+    source_file: str | None = None,
+) -> None:
+    """Append one run-log entry to ``target``, creating the log on first use."""
+    row = [(source_file, run_id, run_date, status, created_at)]
+    append_rows(spark.createDataFrame(row, RUN_LOG_SCHEMA), target)

@@ -167,3 +167,32 @@ def test_csv_reader_round_trip(spark, scratch_dir):
     exp = expected.select("source_file", "line_number", "received_at", *blank_to_null)
     ok, msg = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in exp.collect()])
     assert ok, msg
+
+
+def test_insert_new_keeps_stored_rows_and_first_batch_row(spark):
+    from martwright.operators.history import insert_new
+
+    target = spark.createDataFrame([(1, "stored")], "k int, v string")
+    batch = spark.createDataFrame([(1, 1, "new"), (2, 3, "later"), (2, 2, "first"), (None, 1, "no key")], "k int, pos int, v string")
+    got = sorted(tuple(r) for r in insert_new(target, batch, "k", ["pos"]).collect())
+    assert got == [(2, 2, "first")]
+
+
+def test_parse_trips_stamps_the_load_time_and_load_stats(spark):
+    rows = lines_df(spark, [line(1, GOOD), line(2, with_field("fare_amount", "nan"))])
+    (row,) = ingest.parse_trips(rows, T(2024, 2, 1, 5, 0, 0)).collect()
+    assert row.trip_id == 101 and row.loaded_at == T(2024, 2, 1, 5, 0, 0)
+    report = ingest.plan_trip_load(lines_df(spark, _file("a.csv", 100, T(2024, 1, 6), bad={3})), _stored(spark, [])).report
+    (stats,) = ingest.load_stats(report).collect()
+    assert (stats.files, stats.rows_read, stats.rows_rejected, stats.rows_inserted) == (1, 100, 1, 99)
+
+
+def test_append_run_log(spark, scratch_dir):
+    from datetime import date
+
+    from martwright.sources.sinks import append_run_log
+
+    target = os.path.join(scratch_dir, "log")
+    append_run_log(spark, target, "r1", date(2024, 1, 1), "COMPLETE", T(2024, 1, 1, 3, 0, 0))
+    append_run_log(spark, target, "r2", date(2024, 1, 2), "INSUFFICIENT_DATA", T(2024, 1, 2, 3, 0, 0))
+    assert sorted(r.status for r in spark.read.parquet(target).collect()) == ["COMPLETE", "INSUFFICIENT_DATA"]
