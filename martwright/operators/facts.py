@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import calendar_day
+from martwright.operators.skew import SALT_BUCKETS, salted_join
 
 TRIP_FACT_COLUMNS = [
     "trip_id",
@@ -49,23 +50,29 @@ def trip_fact(clean: DataFrame, dates: DataFrame) -> DataFrame:
     return joined.select(*TRIP_FACT_COLUMNS)
 
 
-def order_fact(delivered: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+def order_fact(
+    delivered: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    dates: DataFrame,
+    salt_buckets: int = SALT_BUCKETS,
+) -> DataFrame:
     """Delivered item rows left-joined to the customer, product and date dimensions.
 
     A customer listed in two cities, or a product under two categories,
     multiplies the item's rows; that fan-out is kept on purpose so that the
     uniqueness check on ``order_id`` exposes it.  The customer and product
-    dimensions grow with the data and are joined by a shuffle (adaptive
-    execution splits the hot product's partition); the date dimension is
-    bounded by the calendar and is broadcast.
+    dimensions grow with the data, so they are joined by a shuffle; the item
+    rows are salted over ``salt_buckets`` partitions per key because a single
+    product (or customer) may carry a large share of all rows.  The date
+    dimension is bounded by the calendar and is broadcast.
     """
-    c = customers.select(F.col("customer_id").alias("_c"))
-    p = products.select(F.col("product_id").alias("_p"))
+    c = customers.select("customer_id", F.lit(True).alias("_c"))
+    p = products.select("product_id", F.lit(True).alias("_p"))
     d = F.broadcast(dates.select("date_id", F.col("full_date").alias("_day")))
-    joined = (
-        delivered.join(c, delivered["customer_id"] == c["_c"], "left")
-        .join(p, F.col("product_id") == F.col("_p"), "left")
-        .withColumn("_purchase_day", calendar_day("order_purchase_timestamp"))
-        .join(d, F.col("_purchase_day") == F.col("_day"), "left")
+    joined = salted_join(delivered, c, "customer_id", "left", salt_buckets)
+    joined = salted_join(joined, p, "product_id", "left", salt_buckets)
+    joined = joined.withColumn("_purchase_day", calendar_day("order_purchase_timestamp")).join(
+        d, F.col("_purchase_day") == F.col("_day"), "left"
     )
     return joined.select(*ORDER_FACT_COLUMNS)

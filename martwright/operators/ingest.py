@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions import duration_minutes
 from martwright.functions.parsing import parse_amount, parse_bigint, parse_int, parse_timestamp
+from martwright.operators.skew import salted_join
 from martwright.sources.schemas import TRIP_COLUMNS, TRIP_CSV_FIELDS
 
 MIN_ROWS = 100
@@ -154,7 +155,8 @@ def plan_trip_load(lines: DataFrame, stored: DataFrame, min_rows: int = MIN_ROWS
     """Plan the load of ``lines`` (any number of files) into the ``stored`` trip table."""
     gate = batch_row_gate(lines, min_rows)
     passing = gate.where("passes").select("source_file", F.col("received_at").alias("_received"))
-    parsed = parsed_trip_lines(lines).join(passing, "source_file")
+    # A single landed file may hold a large share of the lines: salt the join to its gate row.
+    parsed = salted_join(parsed_trip_lines(lines), passing, "source_file", "inner")
     values = [c for c in PARSED_COLUMNS if c not in ("source_file", "trip_id")]
     # First parsable line of each (file, trip); _n counts its lines in the file.
     firsts = parsed.groupBy("source_file", "_received", "trip_id").agg(
