@@ -54,7 +54,7 @@ def nightly_run(
     ]
 
     current_at = versions.next_version(spark, f"{location}/current_trips")
-    history.corrected_source(loaded["trips"], corrections).write.mode("overwrite").parquet(current_at)
+    history.corrected_source(loaded["trips"], corrections).write.mode("errorifexists").parquet(current_at)
     current = spark.read.parquet(current_at)
     rows.append(("correct", "current_trips", "table", current.count(), "COMPLETE"))
 
@@ -66,7 +66,7 @@ def nightly_run(
     past_at = versions.current_version(spark, f"{location}/history")
     past = spark.read.parquet(past_at) if past_at else None
     history_at = versions.next_version(spark, f"{location}/history")
-    history.snapshot_history(current, past).write.mode("overwrite").parquet(history_at)
+    history.snapshot_history(current, past).write.mode("errorifexists").parquet(history_at)
     rows.append(("history", "trip_history", "table", spark.read.parquet(history_at).count(), "COMPLETE"))
 
     tests = publish_table(quality_report.quality_report(current, orders), f"{location}/quality_report")

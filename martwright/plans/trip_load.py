@@ -75,7 +75,7 @@ def create_store(spark: SparkSession, store: LoadStore, initial: DataFrame | Non
     if versions.exists(spark, store.trips):
         return
     rows = conform(initial, TRIP_SCHEMA) if initial is not None else spark.createDataFrame([], TRIP_SCHEMA)
-    rows.write.mode("overwrite").parquet(store.trips)
+    rows.write.mode("append").parquet(store.trips)
 
 
 def stored_trips(spark: SparkSession, store: LoadStore) -> DataFrame:

@@ -40,7 +40,7 @@ def update_incremental(spark: SparkSession, source: DataFrame, location: str) ->
     current = versions.current_version(spark, location)
     target = spark.read.parquet(current) if current else None
     out = versions.next_version(spark, location)
-    history.incremental_trips(source, target).write.mode("overwrite").parquet(out)
+    history.incremental_trips(source, target).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

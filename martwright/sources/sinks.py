@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.sources import versions
 from martwright.sources.schemas import RUN_LOG_SCHEMA
 
 
@@ -14,13 +15,28 @@ def _is_path(target: str) -> bool:
 
 
 def publish_table(df: DataFrame, target: str, fmt: str = "parquet") -> DataFrame:
-    """Full refresh: replace ``target`` (a path or a catalog table) and return it read back."""
+    """Full refresh of ``target`` (a path or a catalog table); returns the published rows read back.
+
+    A path target gets a new numbered version (see ``versions``) that becomes
+    current once complete, so readers never see a half-written table and no
+    earlier files are removed.  A catalog table is replaced by the catalog.
+    """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format(fmt)
     if _is_path(target):
-        writer.save(target)
-        return spark.read.format(fmt).load(target)
-    writer.saveAsTable(target)
+        location = versions.next_version(spark, target)
+        df.write.mode("errorifexists").format(fmt).save(location)
+        return spark.read.format(fmt).load(location)
+    df.write.mode("overwrite").format(fmt).saveAsTable(target)
+    return spark.read.table(target)
+
+
+def read_published(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
+    """The current contents of a table published with ``publish_table``."""
+    if _is_path(target):
+        current = versions.current_version(spark, target)
+        if current is None:
+            raise FileNotFoundError(f"nothing published at {target}")
+        return spark.read.format(fmt).load(current)
     return spark.read.table(target)
 
 

@@ -3,7 +3,8 @@
 Plain Parquet folders cannot be rewritten while they are read, so an updated
 table is written as the next numbered folder (``v00001``, ``v00002``, ...)
 under its location.  A version counts once its ``_SUCCESS`` marker exists, so
-a run that stops mid-write leaves the previous version current.
+a run that stops mid-write leaves the previous version current.  Nothing is
+ever deleted: a new version always goes to a folder number not used before.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
 
 
-def _versions(spark: SparkSession, location: str) -> list[int]:
+def _versions(spark: SparkSession, location: str, completed: bool = True) -> list[int]:
     fs, path, jvm = _fs(spark, location)
     if not fs.exists(path):
         return []
@@ -31,7 +32,7 @@ def _versions(spark: SparkSession, location: str) -> list[int]:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if not completed or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found.append(int(name[1:]))
     return sorted(found)
 
@@ -43,11 +44,17 @@ def current_version(spark: SparkSession, location: str) -> str | None:
 
 
 def next_version(spark: SparkSession, location: str) -> str:
-    """Folder for the version after the newest completed one."""
-    found = _versions(spark, location)
+    """Folder for a new version: one past every version folder present, completed or not."""
+    found = _versions(spark, location, completed=False)
     return f"{location.rstrip('/')}/v{(found[-1] + 1 if found else 1):05d}"
 
 
+def has_partition(spark: SparkSession, location: str, column: str, value) -> bool:
+    """Whether the partition folder ``column=value`` exists under ``location``."""
+    fs, path, jvm = _fs(spark, location)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, f"{column}={value}")))
+
+
 def has_partitions(spark: SparkSession, location: str, column: str) -> bool:
     """Whether ``location`` holds at least one completed ``column=<value>`` partition folder."""
     fs, path, jvm = _fs(spark, location)

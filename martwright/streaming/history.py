@@ -11,8 +11,9 @@ append-only logs under the job's location,
 and the current tables are read from the logs: the incremental fact is its
 first run with each trip's latest change applied, and the history is every
 version in order, each closed by the next version of its trip.  A batch
-replayed after a restart overwrites its own partitions from the same inputs,
-so the result does not depend on where the stream stopped.
+replayed after a restart skips the partitions it already wrote and writes
+the missing ones from the same inputs, so the result does not depend on
+where the stream stopped.
 
 The stored trip table itself (``base``) is only read.  Per batch the job
 scans the key and load-time columns of the base and of the corrected log for
@@ -43,13 +44,10 @@ def _log(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    """Append the batch's partition once; a replayed batch finds it written and leaves it."""
+    if versions.has_partition(df.sparkSession, path, "batch_id", batch_id):
+        return
+    df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
 def changed_trips(current: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -76,7 +74,7 @@ def apply_corrections(spark: SparkSession, base: DataFrame, batch: DataFrame, lo
     """Run one scheduled run over a batch of corrections, appending to the logs under ``location``."""
     p = _paths(location)
     if not versions.exists(spark, p["first_run"]):
-        history.incremental_trips(base).write.mode("overwrite").parquet(p["first_run"])
+        history.incremental_trips(base).write.mode("append").parquet(p["first_run"])
     earlier = F.col("batch_id") < batch_id
     current = base.select("trip_id", "loaded_at")
     corrected = _log(spark, p["corrected"])

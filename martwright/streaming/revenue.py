@@ -17,11 +17,14 @@ from martwright.functions import calendar_day
 from martwright.operators.orders import ORDER_VALUE_TYPE, delivered_orders
 from martwright.operators.trip_marts import finish_trip_measures, trip_measure_parts
 from martwright.operators.trips import clean_trips
+from martwright.sources.sinks import publish_table
 
 
-def _publish(location: str):
+def _publish(location: str, finish=None):
+    """Publish each micro-batch's complete result as the mart's next version."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(location)
+        publish_table(finish(batch) if finish else batch, location)
 
     return write
 
@@ -34,14 +37,14 @@ def daily_revenue_parts(trip_stream: DataFrame) -> DataFrame:
 def run_daily_revenue(
     trip_stream: DataFrame, location: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain the daily revenue mart at ``location`` from a stream of stored trips."""
+    """Maintain the daily revenue mart at ``location`` (read it with ``read_published``)."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        finish_trip_measures(batch, ["pickup_date"]).write.mode("overwrite").parquet(location)
+    def finish(parts: DataFrame) -> DataFrame:
+        return finish_trip_measures(parts, ["pickup_date"])
 
     writer = daily_revenue_parts(trip_stream).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.foreachBatch(write).start()
+    return writer.foreachBatch(_publish(location, finish)).start()
 
 
 def order_revenue_parts(order_stream: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def order_revenue_parts(order_stream: DataFrame) -> DataFrame:
 def run_order_revenue_by_day(
     order_stream: DataFrame, location: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain per-day delivered revenue and distinct orders at ``location``."""
+    """Maintain per-day delivered revenue and distinct orders at ``location`` (read it with ``read_published``)."""
     writer = order_revenue_parts(order_stream).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.foreachBatch(_publish(location)).start()

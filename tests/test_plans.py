@@ -4,6 +4,7 @@ from datetime import datetime as T
 
 from martwright.operators import quality
 from martwright.plans import order_marts, quality_report, trip_marts
+from martwright.sources.sinks import read_published
 from martwright.sources.tables import read_table
 from tables import data_dir, same_rows
 from cases import trip, trips_df
@@ -17,7 +18,7 @@ def test_trip_marts_publish_and_read_back(spark, scratch_dir):
     assert set(report) == set(models) | {"incremental_trips"}
     for name, df in models.items():
         assert report[name][1] == df.count()
-        stored = spark.table(name) if report[name][0] == "view" else spark.read.parquet(f"{scratch_dir}/{name}")
+        stored = spark.table(name) if report[name][0] == "view" else read_published(spark, f"{scratch_dir}/{name}")
         ok, msg = same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in df.collect()])
         assert ok, (name, msg)
     # A rerun on unchanged input publishes the same contents.
