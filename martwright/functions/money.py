@@ -8,7 +8,7 @@ quotient to 2 places never differs from rounding the exact rational.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType
+from pyspark.sql.types import DecimalType
 
 from martwright.functions._cols import col
 
@@ -46,10 +46,3 @@ def exact_mean(c: "Column | str", scale: int = 2, as_decimal: DecimalType | None
     if as_decimal is not None:
         c = c.cast(as_decimal)
     return rounded_ratio(F.sum(c), F.count(c), scale)
-
-
-def integral_to_decimal(c: Column, data_type) -> Column:
-    """Widen an integer column to a decimal so later division stays exact."""
-    if isinstance(data_type, IntegralType):
-        return c.cast(DecimalType(38, 0))
-    return c

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.operators import dimensions, facts, history, trip_marts, trips
 from martwright.sources import versions
