@@ -40,7 +40,7 @@ def load_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_trip_csv(
     spark: SparkSession,
-    path: str,
+    path: "str | list[str]",
     received: DataFrame | None = None,
     multiline: bool = False,
 ) -> DataFrame:
@@ -74,7 +74,8 @@ def read_trip_csv(
     if received is not None:
         lines = lines.join(received.select("source_file", "received_at"), "source_file", "left")
     else:
-        lines = lines.withColumn(
-            "received_at", F.convert_timezone(F.lit("UTC"), F.col("_mtime")).cast("timestamp_ntz")
-        )
+        # Epoch plus an exact interval: the file time as UTC wall clock, whatever the session zone.
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        seconds = (F.unix_micros(F.col("_mtime")) / F.lit(1000000)).cast("decimal(18,6)")
+        lines = lines.withColumn("received_at", epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds))
     return lines.select("source_file", "line_number", F.col("received_at").cast("timestamp_ntz"), *TRIP_CSV_FIELDS)

@@ -196,3 +196,21 @@ def test_append_run_log(spark, scratch_dir):
     append_run_log(spark, target, "r1", date(2024, 1, 1), "COMPLETE", T(2024, 1, 1, 3, 0, 0))
     append_run_log(spark, target, "r2", date(2024, 1, 2), "INSUFFICIENT_DATA", T(2024, 1, 2, 3, 0, 0))
     assert sorted(r.status for r in spark.read.parquet(target).collect()) == ["COMPLETE", "INSUFFICIENT_DATA"]
+
+
+def test_csv_landing_time_defaults_to_the_file_time_in_utc(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    path = os.path.join(landing, "a.csv")
+    with open(path, "w") as out:
+        out.write(",".join(TRIP_CSV_FIELDS) + "\n" + ",".join(GOOD) + "\n")
+    stamp = T(2024, 3, 10, 7, 30, 0)
+    epoch = (stamp - T(1970, 1, 1)).total_seconds()
+    os.utime(path, (epoch, epoch))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        (row,) = read_trip_csv(spark, landing).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row.received_at == stamp and row.line_number == 1 and row.trip_id == "101"
