@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import calendar_day
-from martwright.operators.skew import SALT_BUCKETS, salted_join
+from martwright.operators.skew import SALT_BUCKETS, collapse_copies, expand_copies, salted_join
 
 TRIP_FACT_COLUMNS = [
     "trip_id",
@@ -62,17 +62,20 @@ def order_fact(
     A customer listed in two cities, or a product under two categories,
     multiplies the item's rows; that fan-out is kept on purpose so that the
     uniqueness check on ``order_id`` exposes it.  The customer and product
-    dimensions grow with the data, so they are joined by a shuffle; the item
-    rows are salted over ``salt_buckets`` partitions per key because a single
-    product (or customer) may carry a large share of all rows.  The date
+    dimensions grow with the data, so they are joined by a shuffle.  Exact
+    copies of an item row are collapsed into one row with a count first (a
+    map-side combine), the distinct rows are salted over ``salt_buckets``
+    partitions per key because one product or customer may carry a large
+    share of all rows, and the copies are restored after the joins.  The date
     dimension is bounded by the calendar and is broadcast.
     """
     c = customers.select("customer_id", F.lit(True).alias("_c"))
     p = products.select("product_id", F.lit(True).alias("_p"))
     d = F.broadcast(dates.select("date_id", F.col("full_date").alias("_day")))
-    joined = salted_join(delivered, c, "customer_id", "left", salt_buckets)
-    joined = salted_join(joined, p, "product_id", "left", salt_buckets)
+    rows = collapse_copies(delivered)
+    joined = salted_join(rows, c, "customer_id", "left", salt_buckets, delivered.columns)
+    joined = salted_join(joined, p, "product_id", "left", salt_buckets, delivered.columns)
     joined = joined.withColumn("_purchase_day", calendar_day("order_purchase_timestamp")).join(
         d, F.col("_purchase_day") == F.col("_day"), "left"
     )
-    return joined.select(*ORDER_FACT_COLUMNS)
+    return expand_copies(joined, ORDER_FACT_COLUMNS)

@@ -156,7 +156,7 @@ def plan_trip_load(lines: DataFrame, stored: DataFrame, min_rows: int = MIN_ROWS
     gate = batch_row_gate(lines, min_rows)
     passing = gate.where("passes").select("source_file", F.col("received_at").alias("_received"))
     # A single landed file may hold a large share of the lines: salt the join to its gate row.
-    parsed = salted_join(parsed_trip_lines(lines), passing, "source_file", "inner")
+    parsed = salted_join(parsed_trip_lines(lines), passing, "source_file", "inner", salt_columns=["source_file", "line_number"])
     values = [c for c in PARSED_COLUMNS if c not in ("source_file", "trip_id")]
     # First parsable line of each (file, trip); _n counts its lines in the file.
     firsts = parsed.groupBy("source_file", "_received", "trip_id").agg(
