@@ -20,7 +20,8 @@ from martwright.plans import order_marts as order_mart_job
 from martwright.plans import quality_report as quality_job
 from martwright.plans import trip_load
 from martwright.plans import trip_marts as trip_mart_job
-from martwright.sources.sinks import publish_table
+from martwright.sources import versions
+from martwright.sources.sinks import publish_table, publish_view
 from martwright.sources.tables import read_table
 from martwright.sources.workspace import fresh_location
 
@@ -62,19 +63,35 @@ def _run2_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.corrected_source(_trips(spark, data_dir), _corrections(spark, data_dir))
 
 
+def _table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as a fully refreshed table in a fresh folder and return it read back."""
+    return publish_table(df, fresh_location(spark, name))
+
+
+def _newest_first(df: DataFrame) -> DataFrame:
+    return df.orderBy(df["pickup_date"].desc_nulls_first())
+
+
+def _by_run_day(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` with one partition per run day (the first run under NULL) and return it read back."""
+    location = fresh_location(spark, name)
+    df.write.partitionBy("run_day").parquet(location)
+    return spark.read.parquet(location)
+
+
 # Trip staging and marts
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean(spark, data_dir)
+    return publish_view(_clean(spark, data_dir), "clean_trips")
 
 
 def strict_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trips.strict_trips(_trips(spark, data_dir))
+    return publish_view(trips.strict_trips(_trips(spark, data_dir)), "strict_trips")
 
 
 def trips_with_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trips.trips_with_hours(_trips(spark, data_dir))
+    return publish_view(trips.trips_with_hours(_trips(spark, data_dir)), "trips_with_hours")
 
 
 def long_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +99,12 @@ def long_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trip_marts.daily_revenue(_clean(spark, data_dir))
+    return _newest_first(_table(spark, trip_marts.daily_revenue(_clean(spark, data_dir)), "daily_revenue"))
 
 
 def long_trip_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trip_marts.long_trip_revenue(trips.long_trips(_clean(spark, data_dir)))
+    mart = trip_marts.long_trip_revenue(trips.long_trips(_clean(spark, data_dir)))
+    return _newest_first(_table(spark, mart, "long_trip_revenue"))
 
 
 def monthly_trip_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,39 +144,39 @@ def stored_duration_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimensions.trip_date_dim(_clean(spark, data_dir))
+    return _table(spark, dimensions.trip_date_dim(_clean(spark, data_dir)), "trip_date_dim")
 
 
 def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _clean(spark, data_dir)
-    return facts.trip_fact(clean, dimensions.trip_date_dim(clean))
+    return _table(spark, facts.trip_fact(clean, dimensions.trip_date_dim(clean)), "trip_fact")
 
 
 def location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimensions.location_dim(read_table(spark, data_dir, "taxi_zones"))
+    return _table(spark, dimensions.location_dim(read_table(spark, data_dir, "taxi_zones")), "location_dim")
 
 
 # Order star schema and questions
 
 
 def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _delivered(spark, data_dir)
+    return publish_view(_delivered(spark, data_dir), "delivered_orders")
 
 
 def customer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimensions.customer_dim(_delivered(spark, data_dir))
+    return _table(spark, dimensions.customer_dim(_delivered(spark, data_dir)), "customer_dim")
 
 
 def product_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimensions.product_dim(_delivered(spark, data_dir))
+    return _table(spark, dimensions.product_dim(_delivered(spark, data_dir)), "product_dim")
 
 
 def order_date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimensions.order_date_dim(_delivered(spark, data_dir))
+    return _table(spark, dimensions.order_date_dim(_delivered(spark, data_dir)), "order_date_dim")
 
 
 def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _order_star(spark, data_dir)[-1]
+    return _table(spark, _order_star(spark, data_dir)[-1], "order_fact")
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,11 +239,11 @@ def negative_trip_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.negative_payments(order_fact(spark, data_dir))
+    return quality.negative_payments(_order_star(spark, data_dir)[-1])
 
 
 def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_unique(order_fact(spark, data_dir), "order_id")
+    return quality.check_unique(_order_star(spark, data_dir)[-1], "order_id")
 
 
 def column_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,33 +297,41 @@ def newer_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_trips_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.incremental_trips(_trips(spark, data_dir))
+    location = fresh_location(spark, "incremental_trips")
+    return trip_mart_job.update_incremental(spark, _trips(spark, data_dir), location)
 
 
 def incremental_trips_second_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    first = history.incremental_trips(_trips(spark, data_dir))
-    return history.incremental_trips(_run2_source(spark, data_dir), first)
+    location = fresh_location(spark, "incremental_trips")
+    trip_mart_job.update_incremental(spark, _trips(spark, data_dir), location)
+    return trip_mart_job.update_incremental(spark, _run2_source(spark, data_dir), location)
 
 
 def incremental_full_refresh_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     source = _run2_source(spark, data_dir)
     refreshed = history.incremental_trips(source)
-    return history.full_refresh_gap(incremental_trips_second_run(spark, data_dir), refreshed)
+    incremental = history.incremental_trips(source, history.incremental_trips(_trips(spark, data_dir)))
+    return history.full_refresh_gap(incremental, refreshed)
 
 
 def incremental_replay_by_correction_day(spark: SparkSession, data_dir: str) -> DataFrame:
     replayed = history.replay_incremental_by_day(_trips(spark, data_dir), _corrections(spark, data_dir))
-    return replayed.select(*history.INCREMENTAL_COLUMNS)
+    return _by_run_day(spark, replayed, "incremental_replay").select(*history.INCREMENTAL_COLUMNS)
 
 
 def trip_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    first = history.snapshot_history(_trips(spark, data_dir))
-    return history.snapshot_history(_run2_source(spark, data_dir), first).select(*history.HISTORY_COLUMNS)
+    location = fresh_location(spark, "trip_history")
+    first_at = versions.next_version(spark, location)
+    history.snapshot_history(_trips(spark, data_dir)).write.parquet(first_at)
+    second_at = versions.next_version(spark, location)
+    second = history.snapshot_history(_run2_source(spark, data_dir), spark.read.parquet(first_at))
+    second.write.parquet(second_at)
+    return spark.read.parquet(second_at).select(*history.HISTORY_COLUMNS)
 
 
 def snapshot_replay_by_correction_day(spark: SparkSession, data_dir: str) -> DataFrame:
     replayed = history.replay_snapshot_by_day(_trips(spark, data_dir), _corrections(spark, data_dir))
-    return replayed.select(*history.HISTORY_COLUMNS)
+    return _by_run_day(spark, replayed, "snapshot_replay").select(*history.HISTORY_COLUMNS)
 
 
 def corrected_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
