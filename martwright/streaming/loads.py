@@ -17,12 +17,13 @@ from martwright.sources.tables import read_trip_csv
 
 
 def read_landed_lines(spark: SparkSession, folder: str, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
-    """Stream landed line files (one file per landed CSV, with the landed-line columns), oldest first."""
+    """Stream landed line files (with the landed-line columns) from ``folder`` and its subfolders, oldest first."""
     return (
         spark.readStream.format(fmt)
         .schema(TRIP_LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("recursiveFileLookup", "true")
         .load(folder)
     )
 
