@@ -105,9 +105,11 @@ def snapshot_history(source: DataFrame, history: DataFrame | None = None, key: s
     """
     if history is None:
         return _open_version(source)
-    open_now = history.where(F.col("valid_to").isNull()).select(key, F.col("updated_at").alias("_open_at"))
-    seen = history.select(key).distinct().withColumn("_seen", F.lit(True))
-    candidates = source.join(open_now, key, "left").join(seen, key, "left")
+    # Every key of the history has exactly one open version, so the open versions also tell which keys are known.
+    open_now = history.where(F.col("valid_to").isNull()).select(
+        key, F.col("updated_at").alias("_open_at"), F.lit(True).alias("_seen")
+    )
+    candidates = source.join(open_now, key, "left")
     opened = candidates.where(
         F.col("_seen").isNull() | (F.col("loaded_at") > F.col("_open_at"))
     ).select(*TRIP_COLUMNS)
