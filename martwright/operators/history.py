@@ -54,6 +54,25 @@ def newest_version(df: DataFrame, key: str = "trip_id", order: str = "loaded_at"
     return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in [order, *others]]).select(*df.columns)
 
 
+def winning_corrections(trips: DataFrame, corrections: DataFrame, key: str = "trip_id") -> DataFrame:
+    """Each trip's newest correction, kept when the store lacks the trip or holds an older row.
+
+    A stored row without a load time is never replaced.  The stored table is
+    only projected to (key, load time) and semi-joined with the corrected
+    keys, so adaptive execution can broadcast the small correction side and
+    the stored table is scanned without being shuffled.
+    """
+    newest = newest_version(corrections, key)
+    stored = trips.select(key, F.col("loaded_at").alias("_stored_at"), F.lit(True).alias("_known")).join(
+        newest.select(key), key, "left_semi"
+    )
+    return (
+        newest.join(stored, key, "left")
+        .where(F.col("_known").isNull() | (F.col("loaded_at") > F.col("_stored_at")))
+        .select(*TRIP_COLUMNS)
+    )
+
+
 def corrected_source(trips: DataFrame, corrections: DataFrame, key: str = "trip_id") -> DataFrame:
     """Stored trips with outside corrections applied: the next source of incremental runs.
 
@@ -61,13 +80,7 @@ def corrected_source(trips: DataFrame, corrections: DataFrame, key: str = "trip_
     was loaded later than the stored row; a trip absent from the store takes
     its newest correction.  Other trips stay as stored.
     """
-    newest = newest_version(corrections, key)
-    c = newest.select(key, F.struct(*[F.col(x) for x in TRIP_COLUMNS]).alias("_c"))
-    s = trips.select(key, F.struct(*[F.col(x) for x in TRIP_COLUMNS]).alias("_s"))
-    both = s.join(c, key, "full_outer")
-    take_correction = F.col("_s").isNull() | (F.col("_c.loaded_at") > F.col("_s.loaded_at"))
-    chosen = F.when(F.col("_c").isNotNull() & take_correction, F.col("_c")).otherwise(F.col("_s"))
-    return both.select(chosen.alias("_row")).select(*[F.col(f"_row.{x}").alias(x) for x in TRIP_COLUMNS])
+    return upsert(trips.select(*TRIP_COLUMNS), winning_corrections(trips, corrections, key), key)
 
 
 def incremental_trips(trips: DataFrame, target: DataFrame | None = None) -> DataFrame:
