@@ -157,7 +157,10 @@ def _effective_corrections(trips: DataFrame, corrections: DataFrame) -> DataFram
         .agg(F.max(F.struct("loaded_at", *others)).alias("_b"))
         .select("trip_id", "_day", *[F.col(f"_b.{c}").alias(c) for c in ["loaded_at", *others]])
     )
-    stored = trips.select("trip_id", F.col("loaded_at").alias("_stored_at"), F.lit(True).alias("_stored"))
+    # Only the corrected trips' stored rows matter: the semi-join lets the small side be broadcast.
+    stored = trips.select("trip_id", F.col("loaded_at").alias("_stored_at"), F.lit(True).alias("_stored")).join(
+        day_best.select("trip_id"), "trip_id", "left_semi"
+    )
     earlier = Window.partitionBy("trip_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     ranked = day_best.join(stored, "trip_id", "left").withColumn("_prev_best", F.max("loaded_at").over(earlier))
     beats_store = F.col("_stored").isNull() | (F.col("loaded_at") > F.col("_stored_at"))
