@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.llm.line_rules import clean_lines
+from martwright.llm.multi_index import build_index, search, usable_vectors
 from martwright.llm.quality_model import fit_quality, score_quality
 from martwright.llm.toxicity import fit_toxicity, score_toxicity
 from martwright.llm.training import held_out
+from martwright.llm.warc import read_archives, record_summaries, write_archives
+from martwright.sources.workspace import fresh_location
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -31,3 +34,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it survives line-first cleaning."""
     return clean_lines(_read(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, read the archives back and report each record's payload and what it refers to."""
+    archives = write_archives(_read(spark, data_dir, "pages"), fresh_location(spark, "pages"))
+    return record_summaries(read_archives(archives))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product, among all others."""
+    folder, vectors = fresh_location(spark, "vectors"), usable_vectors(_read(spark, data_dir, "embeddings"))
+    return search(vectors.where("vec_id % 20 = 0"), folder, build_index(vectors, folder))
