@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.llm.line_rules import clean_lines
 from martwright.llm.multi_index import build_index, search, usable_vectors
+from martwright.llm.packing import PackingParams, pack_pieces
 from martwright.llm.quality_model import fit_quality, score_quality
+from martwright.llm.tokens import token_pieces
 from martwright.llm.toxicity import fit_toxicity, score_toxicity
 from martwright.llm.training import held_out
 from martwright.llm.warc import read_archives, record_summaries, write_archives
@@ -46,3 +51,26 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product, among all others."""
     folder, vectors = fresh_location(spark, "vectors"), usable_vectors(_read(spark, data_dir, "embeddings"))
     return search(vectors.where("vec_id % 20 = 0"), folder, build_index(vectors, folder))
+
+
+def pack_documents(documents: DataFrame, tokenizer: str, params: PackingParams = PackingParams()) -> DataFrame:
+    """Cut documents into token pieces and pack them into sequences; one row per piece.
+
+    The pieces are stored first and numbered as stored, so that every later step
+    and every retry sees the same numbers.
+    """
+    spark = documents.sparkSession
+    folder = fresh_location(spark, "packing")
+    pieces = token_pieces(documents, tokenizer, end_id=1, longest=params.capacity)
+    pieces.withColumn("item", F.monotonically_increasing_id()).write.parquet(f"{folder}/pieces")
+    stored = spark.read.schema(f"{_columns(pieces)}, item long").parquet(f"{folder}/pieces")
+    return stored.join(pack_pieces(stored.select("item", "length"), folder, params), "item").drop("item")
+
+
+def _columns(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every document in training sequences of 4096 tokens, as few as the search finds."""
+    return pack_documents(_read(spark, data_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
