@@ -11,6 +11,7 @@ from martwright.llm.line_rules import clean_lines
 from martwright.llm.multi_index import build_index, search, usable_vectors
 from martwright.llm.packing import PackingParams, pack_pieces
 from martwright.llm.quality_model import fit_quality, score_quality
+from martwright.llm.similarity_join import JoinParams, similar_texts
 from martwright.llm.tokens import token_pieces
 from martwright.llm.toxicity import fit_toxicity, score_toxicity
 from martwright.llm.training import held_out
@@ -74,3 +75,9 @@ def _columns(rows: DataFrame) -> str:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in training sequences of 4096 tokens, as few as the search finds."""
     return pack_documents(_read(spark, data_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that links of at least 85 percent shared four-word shingles join into components."""
+    params = JoinParams(words=4, percent=85)
+    return similar_texts(_read(spark, data_dir, "documents"), fresh_location(spark, "similar"), params)
