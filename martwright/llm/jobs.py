@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.llm.line_rules import clean_lines
 from martwright.llm.multi_index import build_index, search, usable_vectors
 from martwright.llm.packing import PackingParams, pack_pieces
+from martwright.llm.passage_dedup import remove_repeated_passages
 from martwright.llm.quality_model import fit_quality, score_quality
 from martwright.llm.similarity_join import JoinParams, similar_texts
 from martwright.llm.tokens import token_pieces
@@ -81,3 +82,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that links of at least 85 percent shared four-word shingles join into components."""
     params = JoinParams(words=4, percent=85)
     return similar_texts(_read(spark, data_dir, "documents"), fresh_location(spark, "similar"), params)
+
+
+def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when strings of 50 bytes are kept only where their document id is smallest."""
+    return remove_repeated_passages(_read(spark, data_dir, "documents"))

@@ -169,21 +169,26 @@ def cells_to_visit(query: np.ndarray, floor: float | None, books: Codebooks, par
 
 
 def _compare(queries: pa.Table, entries: pa.Table, nearest: int) -> pa.Table:
-    """The best entries of one block for each query that visits it, from the query's floor on."""
+    """The best entries of one shelf for each query that visits it, from the query's floor on."""
     found = {"query_id": [], "vec_id": [], "score": []}
     if queries.num_rows and entries.num_rows:
-        points, ids = matrix(entries["vector"].combine_chunks()), entries["ids"].to_pylist()
+        entries = entries.sort_by("cell")
+        points, ids = matrix(entries["vector"].combine_chunks()), entries["ids"].combine_chunks()
+        cells = entries["cell"].to_numpy()
         asked = matrix(queries["vector"].combine_chunks())
         floors = np.nan_to_num(queries["floor"].to_numpy(zero_copy_only=False).astype(np.float64), nan=-np.inf)
-        for k, query_id in enumerate(queries["query_id"].to_pylist()):
-            rough = points @ asked[k]
-            close = np.flatnonzero(rough >= floors[k] - 1e-9)
-            if len(close) > nearest + 1:  # one of them may be the query itself
-                least = np.partition(rough[close], -nearest - 1)[-nearest - 1]
-                close = close[rough[close] >= least - 1e-9]
-            scores = (points[close] * asked[k]).sum(1)
-            for place, score in zip(close, scores, strict=True):
-                own = [i for i in ids[place] if i != query_id][:nearest]
+        for k, (query_id, visited) in enumerate(zip(queries["query_id"].to_pylist(), queries["cells"], strict=True)):
+            visited = visited.values.to_numpy()
+            ranges = zip(np.searchsorted(cells, visited), np.searchsorted(cells, visited, "right"), strict=True)
+            places = np.concatenate([np.arange(low, high) for low, high in ranges])
+            rough = points[places] @ asked[k]
+            close = rough >= floors[k] - 1e-9
+            if close.sum() > nearest + 1:  # one of them may be the query itself
+                close &= rough >= np.partition(rough, -nearest - 1)[-nearest - 1] - 1e-9
+            places = places[close]
+            scores = (points[places] * asked[k]).sum(1)
+            for place, score in zip(places, scores, strict=True):
+                own = [i for i in ids[place].as_py() if i != query_id][:nearest]
                 found["query_id"] += [query_id] * len(own)
                 found["vec_id"] += own
                 found["score"] += [float(score)] * len(own)
@@ -193,36 +198,49 @@ def _compare(queries: pa.Table, entries: pa.Table, nearest: int) -> pa.Table:
 def _visit(queries: DataFrame, entries: DataFrame, books: Codebooks, params: IndexParams) -> DataFrame:
     """Candidates (query_id, vec_id, score) of the cells that each query (query_id, vector, floor) visits.
 
-    Large cells are cut into blocks, so no task holds more than a block of vectors.
+    Entries stand on shelves of about ``block_rows`` vectors, cell after cell. A
+    large cell takes several shelves, so no task holds more than one shelf, and
+    a query goes once to each shelf that holds some of its cells.
     """
-    blocks = np.maximum(1, -(-books.counts.ravel() // params.block_rows))
-    shared = queries.sparkSession.sparkContext.broadcast((books, blocks))
+    shared = queries.sparkSession.sparkContext.broadcast(books)
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        books, blocks = shared.value
+        books = shared.value
+        counts = books.counts.ravel()
+        ends = np.cumsum(counts)
+        first, last = (ends - counts) // params.block_rows, (ends - 1) // params.block_rows
         for batch in batches:
-            rows, cells, parts = [], [], []
+            rows, shelves, visits = [], [], []
             floors = batch["floor"].to_pylist()
             for k, query in enumerate(matrix(batch["vector"]) if batch.num_rows else ()):
+                by_shelf: dict[int, list[int]] = {}
                 for cell in cells_to_visit(query, floors[k], books, params):
-                    rows += [k] * blocks[cell]
-                    cells += [cell] * blocks[cell]
-                    parts += range(blocks[cell])
-            places = {"cell": pa.array(cells, pa.int32()), "block": pa.array(parts, pa.int32())}
-            yield pa.RecordBatch.from_pydict(places | {c: batch[c].take(pa.array(rows, pa.int64())) for c in batch.schema.names})
+                    for shelf in range(first[cell], last[cell] + 1):
+                        by_shelf.setdefault(shelf, []).append(cell)
+                rows += [k] * len(by_shelf)
+                shelves += by_shelf
+                visits += by_shelf.values()
+            columns = {"shelf": pa.array(shelves, pa.int64()), "cells": pa.array(visits, pa.list_(pa.int32()))}
+            yield pa.RecordBatch.from_pydict(columns | {c: batch[c].take(pa.array(rows, pa.int64())) for c in batch.schema.names})
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = shared.value.counts.ravel()
+        begins = np.cumsum(counts) - counts
+        for batch in batches:
+            cells = batch["cell"].to_numpy()
+            spots = begins[cells] + batch["spot"].to_numpy() % np.maximum(1, counts[cells])
+            yield batch.drop_columns("spot").append_column("shelf", pa.array(spots // params.block_rows, pa.int64()))
 
     visits = queries.select("query_id", "vector", "floor").mapInArrow(
-        plan, "cell int, block int, query_id long, vector array<float>, floor double"
-    )
-    cell_blocks = queries.sparkSession.createDataFrame(
-        [(int(c), int(blocks[c])) for c in np.flatnonzero(blocks > 1)], "cell int, blocks int"
+        plan, "shelf long, cells array<int>, query_id long, vector array<float>, floor double"
     )
-    placed = entries.join(F.broadcast(cell_blocks), "cell", "left").withColumn(
-        "block", F.pmod(F.xxhash64(F.col("ids")[0]), F.coalesce("blocks", F.lit(1))).cast("int")
+    spot = F.abs(F.xxhash64(F.col("ids")[0]) % (1 << 40)).alias("spot")
+    held = entries.select("cell", "ids", "vector", spot).mapInArrow(
+        place, "cell int, ids array<long>, vector array<float>, shelf long"
     )
     return (
-        visits.groupBy("cell", "block")
-        .cogroup(placed.select("cell", "block", "ids", "vector").groupBy("cell", "block"))
+        visits.groupBy("shelf")
+        .cogroup(held.groupBy("shelf"))
         .applyInArrow(lambda asked, held: _compare(asked, held, params.nearest), "query_id long, vec_id long, score double")
     )
 

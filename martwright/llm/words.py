@@ -27,6 +27,7 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 
 _BASE = 0x9E3779B97F4A7C15  # odd and 5 modulo 8: differences of its powers keep their high bits
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+_ALL_VALUES = _BYTE_VALUES.copy()
 _LINE_VALUES = _BYTE_VALUES.copy()
 _LINE_VALUES[0x0A] = 0
 _BYTE_VALUES[SPACE] = 0
@@ -105,6 +106,13 @@ def hash_pieces(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.
     return hashes
 
 
+def hash_ranges(data: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each range, whatever they are; ranges may overlap."""
+    powers, inverses = _power_tables(len(data) + 1)
+    sums = np.append(np.uint64(0), np.cumsum(_ALL_VALUES[data] * powers[: len(data)]))
+    return mix((sums[high] - sums[low]) * inverses[low] + (high - low).astype(np.uint64))
+
+
 def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     """A hash of each word. With ``lower``, A to Z count as a to z."""
     starts = begin_of_runs((~SPACE[data]).view(np.uint8), offsets)
