@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.line_rules import clean_lines
+from martwright.llm.merge_dropout import encode_documents
 from martwright.llm.multi_index import build_index, search, usable_vectors
 from martwright.llm.packing import PackingParams, pack_pieces
 from martwright.llm.passage_dedup import remove_repeated_passages
@@ -87,3 +88,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when strings of 50 bytes are kept only where their document id is smallest."""
     return remove_repeated_passages(_read(spark, data_dir, "documents"))
+
+
+def varied_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subword ids of every document under seeded merge dropout, each decoded again as a check."""
+    return encode_documents(_read(spark, data_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
