@@ -71,7 +71,7 @@ class MergeDropout:
                 plain = piece.replace(_SPACE_MARK, " ")
                 self._ids[plain], self._scores[plain] = i, pieces.get_score(i)
                 self._decoded.append(plain.encode())
-        self._known: dict[tuple[int, str], bytes] = {}
+        self._known: list[dict[str, bytes]] = [{} for _ in range(params.variants)]
         self._index_merges()
 
     def _index_merges(self) -> None:
@@ -186,25 +186,28 @@ class MergeDropout:
         )
         return np.array([i for own in spelled for i in own], "<i4").tobytes()
 
-    def _learn(self, keys: set[tuple[int, str]]) -> None:
-        """Segment the (variant, word) keys that are new."""
-        if len(self._known) > _MOST_WORDS:
-            self._known.clear()
-        new = [key for key in keys if key not in self._known]
-        short = [key for key in new if len(key[1]) <= _LONG_WORD]
+    def _learn(self, variant: int, words: set[str]) -> None:
+        """Segment the words whose segmentation of this variant is not remembered."""
+        known = self._known[variant]
+        if len(known) > _MOST_WORDS // self._params.variants:
+            known.clear()
+        new = words.difference(known)
+        short = [(variant, word) for word in new if len(word) <= _LONG_WORD]
         if short:
-            self._known.update(zip(short, self._segment_together(short), strict=True))
-        self._known.update((key, self._word_ids(*key)) for key in new if len(key[1]) > _LONG_WORD)
+            known.update(zip((word for _, word in short), self._segment_together(short), strict=True))
+        known.update((word, self._word_ids(variant, word)) for word in new if len(word) > _LONG_WORD)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        keyed = []
-        for text in texts:
-            words = _WORD.findall(" " + text) if text else []
-            places = np.arange(len(words), dtype=np.uint64) + np.uint64(self._params.seed % 2**32 << 32)
-            keyed.append(list(zip((mix(places) % np.uint64(self._params.variants)).tolist(), words, strict=True)))
-        self._learn({key for keys in keyed for key in keys})
-        return [b"".join(map(self._known.__getitem__, keys)) for keys in keyed]
+        """Ids of each text as little-endian 32-bit integers. Neighbouring words take turns with the variants."""
+        split = [_WORD.findall(" " + text) if text else [] for text in texts]
+        found: list[list[bytes]] = [[b""] * len(words) for words in split]
+        turns = self._params.variants
+        for variant in range(turns):
+            self._learn(variant, {word for words in split for word in words[variant::turns]})
+            known = self._known[variant]
+            for words, ids in zip(split, found, strict=True):
+                ids[variant::turns] = map(known.__getitem__, words[variant::turns])
+        return [b"".join(ids) for ids in found]
 
     def decode(self, ids: bytes) -> str:
         """The text that the ids stand for."""

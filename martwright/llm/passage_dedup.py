@@ -77,7 +77,7 @@ def find_passages(data: np.ndarray, offsets: np.ndarray, length: int) -> Passage
         grams = part.astype(np.uint64)
         for step in (1, 2, 4, 8):
             grams = grams[:-step] * np.uint64(pow(0x9E3779B97F4A7C15, step, 2**64)) + grams[step:]
-        grams = mix(grams)
+        grams = (grams ^ (grams >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
         least = (grams & ~np.uint64(0xFFFFFF)) | np.arange(len(grams), dtype=np.uint64)
         span, width = 1, length - _GRAM + 1
         while span < width:  # the least of ever more grams from each position on
@@ -89,7 +89,7 @@ def find_passages(data: np.ndarray, offsets: np.ndarray, length: int) -> Passage
         new[1:] = (anchor[1:] != anchor[:-1]) | (valid[1:] != valid[:-1] + 1)
         low, high = valid[new], valid[np.append(np.flatnonzero(new)[1:], len(valid)) - 1]
         hashes = hash_ranges(part, low, high + length)
-        found.append(Passages(low + begin, high + begin, grams[anchor[new]], hashes))
+        found.append(Passages(low + begin, high + begin, mix(grams[anchor[new]]), hashes))
     return Passages(*(np.concatenate(parts) for parts in zip(*found, strict=True)))
 
 
@@ -122,7 +122,7 @@ def _batch(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, Passag
 def _tell_anchors(table: pa.Table, params: PassageParams, shards: int) -> pa.Table:
     _, _, passages, rows = _batch(table, params.length)
     shard, codes = _slots(passages.anchors, shards)
-    order = np.lexsort((rows, codes, shard))
+    order = np.argsort(shard << 32 | codes.astype(np.int64), kind="stable")  # rows stay in order
     shard, codes, rows = shard[order], codes[order], rows[order]
     new = np.ones(len(order), bool)
     new[1:] = (codes[1:] != codes[:-1]) | (shard[1:] != shard[:-1])
@@ -160,7 +160,9 @@ def _send_passages(table: pa.Table, replies: pa.Table, params: PassageParams, sh
     shard, codes = _slots(passages.anchors, shards)
     sizes = [len(own) // 4 for own in replies["codes"].to_pylist()]
     shared = np.repeat(replies["shard"].to_numpy(), sizes) << 32 | _join(replies["codes"], "<u4").astype(np.int64)
-    chosen = np.flatnonzero(np.isin(shard << 32 | codes.astype(np.int64), shared))
+    shared.sort()
+    wanted = shard << 32 | codes.astype(np.int64)
+    chosen = np.flatnonzero(np.append(shared, -1)[np.searchsorted(shared, wanted)] == wanted)
     ids = _ids(table["doc_id"])[rows[chosen]]
     order = np.lexsort((ids, passages.hashes[chosen], shard[chosen]))
     chosen, ids = chosen[order], ids[order]

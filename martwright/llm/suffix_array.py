@@ -86,7 +86,9 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     words, open_ = _words(text, depth), np.arange(1, len(order))
     for ahead in range(0, depth, _WORD):
         differing = words[order[open_] + ahead] ^ words[order[open_ - 1] + ahead]
-        for shift in range(0, 64, 8):
-            lengths[open_] += differing >> np.uint64(shift) == 0
-        open_ = open_[differing == 0]
+        equal = differing == 0
+        ended, differing = open_[~equal], differing[~equal]
+        lengths[ended] = ahead + sum((differing >> np.uint64(shift) == 0).astype(np.int64) for shift in range(8, 64, 8))
+        open_ = open_[equal]
+    lengths[open_] = depth
     return np.minimum(lengths, depth)
