@@ -171,6 +171,8 @@ def _shared_signatures(documents: DataFrame, params: JoinParams, shards: int) ->
                 values, first = shingle_sets(batch["text"][low:high], params.words)
                 nodes = _set_sums(values, first)
                 codes, owners = signatures(values, first, params.percent)
+                if not len(codes):
+                    continue
                 shard = (codes % np.uint64(shards)).astype(np.int64)
                 order = np.lexsort((nodes[owners], shard))
                 codes = (codes[order] // np.uint64(shards)).astype("<u4")
