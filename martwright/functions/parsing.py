@@ -14,7 +14,7 @@ from martwright.functions._cols import col
 # Accepted shapes of the landed text fields.
 INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 AMOUNT_TEXT = r"^\s*(-?[0-9]+(\.[0-9]{0,2})?)\s*$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+TIMESTAMP_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 
 def _shaped(text: Column, pattern: str, target: str) -> Column:

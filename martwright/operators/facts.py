@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import calendar_day
-from martwright.operators.skew import SALT_BUCKETS, collapse_copies, expand_copies, salted_join
+from martwright.sources.workspace import fresh_location
 
 TRIP_FACT_COLUMNS = [
     "trip_id",
@@ -50,32 +50,33 @@ def trip_fact(clean: DataFrame, dates: DataFrame) -> DataFrame:
     return joined.select(*TRIP_FACT_COLUMNS)
 
 
-def order_fact(
-    delivered: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    dates: DataFrame,
-    salt_buckets: int = SALT_BUCKETS,
-) -> DataFrame:
-    """Delivered item rows left-joined to the customer, product and date dimensions.
+def _repeated_keys(dimension: DataFrame, key: str) -> DataFrame:
+    """Keys with several rows in the dimension, and their number as ``_<key>_rows``.
+
+    The table is stored first.  Its size is then known when the fact is planned,
+    so Spark broadcasts it only if it is small.
+    """
+    spark, folder, rows = dimension.sparkSession, fresh_location(dimension.sparkSession, f"repeated-{key}"), f"_{key}_rows"
+    repeated = dimension.groupBy(key).agg(F.count(F.lit(1)).alias(rows)).where(F.col(rows) > 1)
+    repeated.write.parquet(folder)
+    return spark.read.schema(repeated.schema).parquet(folder)
+
+
+def order_fact(delivered: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+    """Delivered item rows with their date key, repeated as their customer and product keys are ambiguous.
 
     A customer listed in two cities, or a product under two categories,
     multiplies the item's rows; that fan-out is kept on purpose so that the
-    uniqueness check on ``order_id`` exposes it.  The customer and product
-    dimensions grow with the data, so they are joined by a shuffle.  Exact
-    copies of an item row are collapsed into one row with a count first (a
-    map-side combine), the distinct rows are salted over ``salt_buckets``
-    partitions per key because one product or customer may carry a large
-    share of all rows, and the copies are restored after the joins.  The date
-    dimension is bounded by the calendar and is broadcast.
+    uniqueness check on ``order_id`` exposes it.  The fact takes no column from
+    those two dimensions, so each item row is only repeated as often as its keys
+    have rows there, and just the ambiguous keys are joined.  The date dimension
+    is bounded by the calendar and is broadcast.
     """
-    c = customers.select("customer_id", F.lit(True).alias("_c"))
-    p = products.select("product_id", F.lit(True).alias("_p"))
+    rows = delivered
+    for dimension, key in ((customers, "customer_id"), (products, "product_id")):
+        rows = rows.join(_repeated_keys(dimension, key), key, "left")
     d = F.broadcast(dates.select("date_id", F.col("full_date").alias("_day")))
-    rows = collapse_copies(delivered)
-    joined = salted_join(rows, c, "customer_id", "left", salt_buckets, delivered.columns)
-    joined = salted_join(joined, p, "product_id", "left", salt_buckets, delivered.columns)
-    joined = joined.withColumn("_purchase_day", calendar_day("order_purchase_timestamp")).join(
-        d, F.col("_purchase_day") == F.col("_day"), "left"
-    )
-    return expand_copies(joined, ORDER_FACT_COLUMNS)
+    rows = rows.withColumn("_purchase_day", calendar_day("order_purchase_timestamp"))
+    rows = rows.join(d, F.col("_purchase_day") == F.col("_day"), "left")
+    times = F.coalesce("_customer_id_rows", F.lit(1)) * F.coalesce("_product_id_rows", F.lit(1))
+    return rows.select(F.explode(F.sequence(F.lit(1).cast("long"), times)).alias("_row"), *ORDER_FACT_COLUMNS).drop("_row")

@@ -55,7 +55,7 @@ def performance_by_location(delivered: DataFrame) -> DataFrame:
     return per_order.groupBy(*place).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("_value").cast(ORDER_VALUE_TYPE).alias("revenue"),
-        rounded_ratio(F.sum("_score_sum").cast("decimal(38,0)"), F.sum("_score_n")).alias("avg_review_score"),
+        rounded_ratio(F.sum("_score_sum").cast("decimal(20,0)"), F.sum("_score_n")).alias("avg_review_score"),
     )
 
 
@@ -129,7 +129,7 @@ def review_by_late_flag(delivered: DataFrame) -> DataFrame:
     )
     return per_order.groupBy("is_late_delivery").agg(
         F.count(F.lit(1)).alias("orders"),
-        rounded_ratio(F.sum("_score_sum").cast("decimal(38,0)"), F.sum("_score_n")).alias("avg_review_score"),
+        rounded_ratio(F.sum("_score_sum").cast("decimal(20,0)"), F.sum("_score_n")).alias("avg_review_score"),
     )
 
 

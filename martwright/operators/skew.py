@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key, or one group of identical rows, holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # Default number of salts a hot key is spread over.
 SALT_BUCKETS = 16
-COPIES = "_copies"
 
 
 def salted_join(
@@ -26,8 +25,7 @@ def salted_join(
     row is repeated once per salt, so every left row still meets every right
     row of its key and the result is the plain join.  Use it where the right
     side has few rows per key (a dimension).  Identical left rows share a
-    salt, so collapse copies first (``collapse_copies``) when they can be
-    many.  ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    salt, so choose ``salt_columns`` that tell rows apart.  ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if buckets <= 1:
         return left.join(right, on, how)
@@ -35,13 +33,3 @@ def salted_join(
     salted = left.withColumn("_salt", F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int"))
     spread = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted.join(spread, [on, "_salt"], how).drop("_salt")
-
-
-def collapse_copies(df: DataFrame) -> DataFrame:
-    """Distinct rows with their number of copies; the count is combined map-side before the shuffle."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
-
-
-def expand_copies(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Undo ``collapse_copies``: each row repeated by its copy count, projected to ``columns``."""
-    return df.select(F.explode(F.sequence(F.lit(1), F.col(COPIES))).alias("_copy"), *columns).drop("_copy")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,12 +21,17 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_source(spark: SparkSession, location: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Scan a stored raw table (a path, or a catalog table name when ``fmt`` is ``table``)."""
+def read_source(
+    spark: SparkSession, location: str, schema: StructType, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
+    """Scan a stored raw table (a path, or a catalog table name when ``fmt`` is ``table``).
+
+    ``options`` go to Spark's reader as they are, for example a delimiter.
+    """
     if fmt == "table":
         df = spark.read.table(location)
     else:
-        df = spark.read.format(fmt).load(location)
+        df = spark.read.format(fmt).options(**(options or {})).load(location)
     return conform(df, schema)
 
 
@@ -38,6 +46,17 @@ def load_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return conform(raw, schema)
 
 
+def _by_header(spark: SparkSession, path: "str | list[str]") -> list[list[str]]:
+    """The files under ``path``, grouped by equal header lines; one small row per file reaches the driver."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("_rid"), "value",
+        F.col("_metadata.file_block_start").alias("_block"),
+    )
+    heads = lines.where("_block = 0").groupBy("file").agg(F.min_by("value", "_rid").alias("header"))
+    groups = heads.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [[unquote(file) for file in row["files"]] for row in groups.orderBy("header").collect()]
+
+
 def read_trip_csv(
     spark: SparkSession,
     path: "str | list[str]",
@@ -46,8 +65,8 @@ def read_trip_csv(
 ) -> DataFrame:
     """Read landed trip CSV files as text lines with their file, line number and landing time.
 
-    Columns are found by header name, in any order, and every field stays text
-    so that parsing decides what is malformed.  ``received`` is an optional
+    Columns are found by header name, in each file's own order, and every field
+    stays text so that parsing decides what is malformed.  ``received`` is an optional
     manifest ``(source_file, received_at)`` keyed by Spark's file URI (``file:/...``,
     ``s3a://...``); without it the landing time is the
     file's modification time in UTC.
@@ -56,7 +75,13 @@ def read_trip_csv(
     file split is counted, the counts are turned into per-split offsets, and
     a row's number is its split offset plus its position in the split.
     """
-    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=multiline)
+    groups = _by_header(spark, path) or [path]
+    return reduce(DataFrame.union, (_read_trip_files(spark, files, received, multiline) for files in groups))
+
+
+def _read_trip_files(spark: SparkSession, files: "str | list[str]", received: DataFrame | None, multiline: bool) -> DataFrame:
+    """Lines of files that share one header."""
+    raw = spark.read.csv(files, header=True, inferSchema=False, escape='"', multiLine=multiline)
     fields = [F.col(c).cast("string").alias(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in TRIP_CSV_FIELDS]
     rows = raw.select(
         F.col("_metadata.file_path").alias("source_file"),
