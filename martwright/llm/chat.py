@@ -91,7 +91,7 @@ def format_chats(turns: DataFrame, params: ChatParams = ChatParams()) -> DataFra
     placed = rows.select(
         "conv_id", "place", "role", F.col("window").alias("own"), head.alias("head"), escape(F.col("text")).alias("body"),
         F.explode(windows).alias("window"),
-    )
+    )
     placed = placed.withColumn("piece", F.concat("head", "body", F.lit(_END)))
     in_window = Window.partitionBy("conv_id", "window").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     target = (F.col("role") == "assistant") & (F.col("own") == F.col("window"))

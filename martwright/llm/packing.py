@@ -163,7 +163,7 @@ def _pack_once(pieces: DataFrame, parts: Column, params: PackingParams) -> DataF
         parts.cast("long").alias("part"),
         F.explode(F.sequence(F.lit(0), F.lit(params.islands - 1))).alias("island"),
         F.lit(-1).alias("origin"), "item", "length", F.lit(-1).cast("long").alias("bin"),
-    )
+    )
     for number in range(params.eras):
         rows = rows.groupBy("part", "island").applyInArrow(era(number), _ROWS)
     return rows.groupBy("part").applyInArrow(

@@ -180,7 +180,7 @@ def _send_passages(table: pa.Table, replies: pa.Table, params: PassageParams, sh
     columns = [
         pa.array(sent), pa.array(np.full(len(sent), table["batch"][0].as_py())), pa.array(texts, pa.binary()),
         _pack(high - low, "<u4", ends), _pack(passages.hashes[chosen], "<u8", ends), _pack(ids, "<i8", ends),
-    ]
+    ]
     return pa.Table.from_arrays(columns, schema=schema)
 
 

@@ -107,7 +107,7 @@ def write_archives(pages: DataFrame, folder: str, params: WarcParams = WarcParam
             .otherwise(F.substring("payload", F.col("chunk") * params.chunk_bytes + 1, F.lit(params.chunk_bytes)))
             .alias("data"),
         )
-    )
+    )
     written = rows.mapInArrow(lambda batches: _write(batches, f"{folder}/warc", params), "path string, records long")
     written.write.parquet(f"{folder}/manifest")
     return spark.read.schema("path string, records long").parquet(f"{folder}/manifest")
