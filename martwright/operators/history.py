@@ -191,6 +191,37 @@ def replay_snapshot_by_day(trips: DataFrame, corrections: DataFrame) -> DataFram
     )
 
 
+CHANGE_FIELDS = [c for c in TRIP_COLUMNS if c not in ("trip_id", "loaded_at")]
+
+
+def trip_field_changes(versions: DataFrame) -> DataFrame:
+    """One row per field that a version of ``replay_snapshot_by_day`` changed in the version it replaced.
+
+    Values are text: times with six fraction digits, amounts with their two
+    decimals.  NULL equals only NULL.  The window has the partitioning and order
+    of the replay's own, so nothing is shuffled again.
+    """
+    fields = F.struct(*CHANGE_FIELDS)
+    order = Window.partitionBy("trip_id").orderBy(F.col("run_day").asc_nulls_first())
+    pairs = versions.select(
+        "trip_id", F.col("valid_from").alias("changed_at"), fields.alias("_new"), F.lag(fields).over(order).alias("_old")
+    ).where(F.col("_old").isNotNull())
+
+    def text(side: str, name: str) -> F.Column:
+        value = F.col(f"{side}.{name}").cast("string")
+        if not name.endswith("_datetime"):
+            return value
+        return F.rpad(F.when(F.contains(value, F.lit(".")), value).otherwise(F.concat(value, F.lit("."))), 26, "0")
+
+    changes = [
+        F.struct(F.lit(name).alias("field"), text("_old", name).alias("old_value"), text("_new", name).alias("new_value"))
+        for name in CHANGE_FIELDS
+    ]
+    return pairs.select("trip_id", "changed_at", F.inline(F.array(*changes))).where(
+        ~F.col("old_value").eqNullSafe(F.col("new_value"))
+    )
+
+
 def replay_incremental_by_day(trips: DataFrame, corrections: DataFrame) -> DataFrame:
     """The incremental trip fact a daily schedule builds: first run, then one run per correction day.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions import calendar_day, order_value, rounded_ratio
+from martwright.functions import calendar_day, order_value, rounded_ratio, surrogate_key
 from martwright.sources.schemas import ORDER_ITEM_COLUMNS
 
 ORDER_VALUE_TYPE = "decimal(23,2)"
@@ -203,3 +203,75 @@ def delivered_spelling_variants(orders: DataFrame) -> DataFrame:
         .groupBy(status.alias("raw_status"))
         .agg(F.count(F.lit(1)).alias("rows"), F.count("payment_value").alias("rows_with_payment"))
     )
+
+
+def order_level_fact(delivered: DataFrame) -> DataFrame:
+    """One row per delivered order, so that a payment counts once in a sum.
+
+    Exact repeats are dropped first.  The order's own attributes come from its
+    row with the lowest item position, NULLs included.  An order without a
+    purchase time there has no date key.  The set of products is bounded by
+    the order's item positions.
+    """
+    attributes = ["customer_id", "customer_city", "customer_state", "payment_type", "payment_value", "review_score",
+                  "is_late_delivery", "order_purchase_timestamp"]
+    per_order = delivered.distinct().groupBy("order_id").agg(
+        F.min(F.struct("order_item_id", *attributes)).alias("_first"),
+        F.count(F.lit(1)).alias("items"),
+        F.size(F.collect_set("product_id")).cast("long").alias("products"),
+        F.sum("total_order_value").cast(ORDER_VALUE_TYPE).alias("items_value"),
+    )
+    rows = per_order.select("order_id", "_first.*", "items", "products", "items_value")
+    rows = rows.withColumn("_day", calendar_day("order_purchase_timestamp"))
+    return rows.withColumn("date_id", F.when(F.col("_day").isNotNull(), surrogate_key("_day"))).select(
+        "order_id", "customer_id", "customer_city", "customer_state", "date_id", "payment_type", "payment_value",
+        "items", "products", "items_value", "review_score", "is_late_delivery",
+    )
+
+
+def customer_retention(delivered: DataFrame) -> DataFrame:
+    """Per month of first purchase, how many customers buy again in each later month.
+
+    Rows are reduced to one per customer and month before the window, which
+    therefore sees at most one row per calendar month of a customer.
+    """
+    active = (
+        delivered.where(F.col("order_purchase_timestamp").isNotNull())
+        .select("customer_id", F.trunc(calendar_day("order_purchase_timestamp"), "month").alias("_month"))
+        .distinct()
+        .withColumn("cohort_month", F.min("_month").over(Window.partitionBy("customer_id")))
+    )
+    months = lambda day: F.year(day) * 12 + F.month(day)
+    since = (months("_month") - months("cohort_month")).alias("months_since")
+    counts = active.groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("customers"))
+    # Everyone of a cohort is active in its first month, which therefore has the cohort's size.
+    first = F.when(F.col("months_since") == 0, F.col("customers"))
+    return counts.withColumn("cohort_size", F.max(first).over(Window.partitionBy("cohort_month"))).withColumn(
+        "retention_rate", F.col("customers").cast("double") / F.col("cohort_size")
+    )
+
+
+def products_bought_together(delivered: DataFrame) -> DataFrame:
+    """Pairs of products sold in the same order, and how much more often than chance they meet (``lift``).
+
+    Pairs are formed inside each order's set of products, which its few item
+    positions bound, and counted with a map-side partial step.
+    """
+    baskets = delivered.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    later = lambda a, i: F.transform(
+        F.slice("products", i + 2, F.size("products")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b"))
+    )
+    pairs = (
+        baskets.select(F.inline(F.flatten(F.transform("products", later))))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    sold = baskets.select(F.explode("products").alias("_product")).groupBy("_product").agg(F.count(F.lit(1)).alias("_n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sold.select(F.col("_product").alias(f"product_{side}"), F.col("_n").alias(f"orders_{side}")), f"product_{side}")
+    total = baskets.agg(F.count(F.lit(1)).cast("double").alias("_all"))
+    # A one-row total: broadcasting it is bounded by construction.
+    lift = F.col("orders") * F.col("_all") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.crossJoin(F.broadcast(total)).select(
+        "product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift")
+    )

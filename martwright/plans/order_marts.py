@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators import dimensions, facts, orders
+from martwright.operators import dimensions, facts, orders, quality
 from martwright.sources.sinks import publish_table, publish_view
 
 REPORT_SCHEMA = "object_name string, kind string, row_count bigint"
@@ -43,3 +43,11 @@ def refresh_order_marts(spark: SparkSession, order_rows: DataFrame, location: st
     fact = publish_table(fact, f"{location}/order_fact")
     rows.append(("order_fact", "table", fact.count()))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def publish_order_level_fact(order_rows: DataFrame, location: str) -> DataFrame:
+    """Publish the fact with one row per delivered order; fails if an order id is missing or repeated."""
+    fact = publish_table(orders.order_level_fact(orders.delivered_orders(order_rows)), location)
+    if not (quality.check_unique(fact, "order_id").isEmpty() and quality.check_not_null(fact, "order_id").isEmpty()):
+        raise ValueError(f"order_id is not a key of the order-level fact at {location}")
+    return fact

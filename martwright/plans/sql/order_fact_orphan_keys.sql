@@ -1,32 +1,15 @@
-WITH delivered AS (
-    SELECT order_id, order_item_id, customer_id, customer_city, customer_state, product_id, product_category_name_english, order_status, order_purchase_timestamp, payment_type, payment_value, price, freight_value, review_score, is_late_delivery, CAST(price + freight_value AS DECIMAL(13,2)) AS total_order_value
-    FROM order_items
-    WHERE order_status = 'delivered' AND payment_value IS NOT NULL
-), customers AS (
-    SELECT DISTINCT customer_id, customer_city, customer_state FROM delivered
-), products AS (
-    SELECT DISTINCT product_id, product_category_name_english FROM delivered
-), dates AS (
-    SELECT md5(coalesce(CAST(full_date AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS date_id,
-    full_date,
-    
-    CAST(month(full_date) AS INTEGER) AS month,
-    CAST(year(full_date) AS INTEGER) AS year,
-    coalesce(dayofweek(full_date) IN (0, 6), false) AS is_weekend
-FROM (SELECT DISTINCT CAST(order_purchase_timestamp AS DATE) AS full_date FROM delivered)
-), fact AS (
-    SELECT o.order_id, o.customer_id, o.product_id, d.date_id, o.payment_type, o.payment_value, o.price,
-        o.freight_value, o.total_order_value, o.review_score, o.is_late_delivery
-    FROM delivered o
-    LEFT JOIN customers c ON o.customer_id = c.customer_id
-    LEFT JOIN products p ON o.product_id = p.product_id
-    LEFT JOIN dates d ON CAST(o.order_purchase_timestamp AS DATE) = d.full_date
+-- An item row appears once per combination of its customer's and its product's dimension rows.
+-- Both ids are always set and listed in their dimensions, so only a missing purchase time leaves a key open.
+WITH items AS (
+    SELECT * FROM order_items WHERE order_status = 'delivered' AND payment_value IS NOT NULL
+), places AS (
+    SELECT customer_id, count(DISTINCT (customer_city, customer_state)) AS customer_rows FROM items GROUP BY customer_id
+), categories AS (
+    SELECT product_id, count(DISTINCT (product_id, product_category_name_english)) AS product_rows FROM items GROUP BY product_id
+)
+SELECT order_id, customer_id, product_id, CAST(NULL AS VARCHAR) AS date_id, 'date' AS missing_key
+FROM (
+    SELECT order_id, customer_id, product_id, unnest(range(customer_rows * product_rows))
+    FROM items JOIN places USING (customer_id) JOIN categories USING (product_id)
+    WHERE order_purchase_timestamp IS NULL
 )
-SELECT order_id, customer_id, product_id, date_id, 'customer' AS missing_key FROM fact
-WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL)
-UNION ALL
-SELECT order_id, customer_id, product_id, date_id, 'product' FROM fact
-WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
-UNION ALL
-SELECT order_id, customer_id, product_id, date_id, 'date' FROM fact
-WHERE date_id IS NULL OR date_id NOT IN (SELECT date_id FROM dates WHERE date_id IS NOT NULL)

@@ -270,6 +270,18 @@ def dimension_fanout_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dimension_fanout_keys(dimensions.customer_dim(d), dimensions.product_dim(d))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.customer_retention(_delivered(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.products_bought_together(_delivered(spark, data_dir))
+
+
+def order_level_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_mart_job.publish_order_level_fact(_orders(spark, data_dir), fresh_location(spark, "order_level_fact"))
+
+
 # Approximate answers
 
 
@@ -334,6 +346,11 @@ def snapshot_replay_by_correction_day(spark: SparkSession, data_dir: str) -> Dat
     return _by_run_day(spark, replayed, "snapshot_replay").select(*history.HISTORY_COLUMNS)
 
 
+def trip_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    versions_ = history.replay_snapshot_by_day(_trips(spark, data_dir), _corrections(spark, data_dir))
+    return history.trip_field_changes(versions_)
+
+
 def corrected_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     before = trip_marts.daily_revenue(_clean(spark, data_dir))
     after = trip_marts.daily_revenue(trips.clean_trips(_run2_source(spark, data_dir)))

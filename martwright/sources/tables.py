@@ -41,9 +41,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Load a small header CSV lookup with an explicit schema (columns bound by name)."""
-    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"')
-    return conform(raw, schema)
+    """Load a small header CSV lookup with an explicit schema (columns bound by name).
+
+    Texts stay as they are in the file, line breaks included; an empty value is NULL.
+    """
+    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True)
+    return conform(raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns]), schema)
 
 
 def _by_header(spark: SparkSession, path: "str | list[str]") -> list[list[str]]:
@@ -51,7 +54,7 @@ def _by_header(spark: SparkSession, path: "str | list[str]") -> list[list[str]]:
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("_rid"), "value",
         F.col("_metadata.file_block_start").alias("_block"),
-    )
+    )
     heads = lines.where("_block = 0").groupBy("file").agg(F.min_by("value", "_rid").alias("header"))
     groups = heads.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
     return [[unquote(file) for file in row["files"]] for row in groups.orderBy("header").collect()]

@@ -49,15 +49,8 @@ def next_version(spark: SparkSession, location: str) -> str:
     return f"{location.rstrip('/')}/v{(found[-1] + 1 if found else 1):05d}"
 
 
-def has_partition(spark: SparkSession, location: str, column: str, value) -> bool:
-    """Whether the partition folder ``column=value`` exists under ``location``."""
-    fs, path, jvm = _fs(spark, location)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, f"{column}={value}")))
-
-
-def has_partitions(spark: SparkSession, location: str, column: str) -> bool:
-    """Whether ``location`` holds at least one completed ``column=<value>`` partition folder."""
-    fs, path, jvm = _fs(spark, location)
-    if not fs.exists(path):
-        return False
-    return any(s.isDirectory() and s.getPath().getName().startswith(f"{column}=") for s in fs.listStatus(path))
+def current_versions(spark: SparkSession, location: str) -> list[str]:
+    """The current version of every table stored in a folder of ``location``."""
+    fs, path, _ = _fs(spark, location)
+    tables = [s.getPath().toString() for s in fs.listStatus(path) if s.isDirectory()] if fs.exists(path) else []
+    return [current for table in sorted(tables) if (current := current_version(spark, table))]

@@ -1,145 +1,51 @@
 """The incremental trip fact and the trip history fed by the correction stream.
 
-Each micro-batch of corrections is one scheduled run.  Nothing is rewritten
-per batch: every batch appends its own partition (``batch_id=<n>``) to three
-append-only logs under the job's location,
-
-* ``first_run`` - the incremental fact's first run (written once),
-* ``corrected`` - the corrections that replaced a stored trip row,
-* ``changes`` - the rows the incremental fact took from them,
-
-and the current tables are read from the logs: the incremental fact is its
-first run with each trip's latest change applied, and the history is every
-version in order, each closed by the next version of its trip.  A batch
-replayed after a restart skips the partitions it already wrote and writes
-the missing ones from the same inputs, so the result does not depend on
-where the stream stopped.
-
-The stored trip table itself (``base``) is only read.  Per batch the job
-scans the key and load-time columns of the base and of the corrected log for
-the batch's trips; adaptive execution broadcasts the batch side.
+Each micro-batch stores all its corrections as they came, and nothing is
+rewritten.  The current tables are the day-by-day replays of the stored
+corrections over the stored trips, so they depend neither on how the stream
+was cut into batches nor on where it stopped.  A batch counts once its write
+is complete; one that stopped half-way is written again to a new folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions import scd_id
 from martwright.operators import history
-from martwright.operators.trips import clean_trips
 from martwright.sources import versions
-from martwright.sources.schemas import TRIP_COLUMNS
-
-
-def _paths(location: str) -> dict[str, str]:
-    return {name: f"{location.rstrip('/')}/{name}" for name in ("first_run", "corrected", "changes")}
-
-
-def _log(spark: SparkSession, path: str) -> DataFrame | None:
-    if not versions.has_partitions(spark, path, "batch_id"):
-        return None
-    return spark.read.parquet(path)
-
-
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append the batch's partition once; a replayed batch finds it written and leaves it."""
-    if versions.has_partition(df.sparkSession, path, "batch_id", batch_id):
-        return
-    df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
+from martwright.sources.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 
 
-def changed_trips(current: DataFrame, corrections: DataFrame) -> DataFrame:
-    """A batch's newest correction per trip, kept when it was loaded later than the current row.
-
-    ``current`` holds ``(trip_id, loaded_at)`` of the current rows; a trip
-    without one takes its correction, and a current row without a load time
-    is never replaced.
-    """
-    newest = history.newest_version(corrections)
-    known = (
-        current.join(newest.select("trip_id"), "trip_id", "left_semi")
-        .groupBy("trip_id")
-        .agg(F.max("loaded_at").alias("_current_at"), F.lit(True).alias("_known"))
-    )
-    return (
-        newest.join(known, "trip_id", "left")
-        .where(F.col("_known").isNull() | (F.col("loaded_at") > F.col("_current_at")))
-        .select(*TRIP_COLUMNS)
-    )
+def store_corrections(batch: DataFrame, location: str, batch_id: int) -> None:
+    """Store a batch's corrections under ``location``, once however often the batch is repeated."""
+    spark, target = batch.sparkSession, f"{location.rstrip('/')}/batch-{batch_id}"
+    if versions.current_version(spark, target) is None:
+        batch.select(*TRIP_COLUMNS).write.parquet(versions.next_version(spark, target))
 
 
-def apply_corrections(spark: SparkSession, base: DataFrame, batch: DataFrame, location: str, batch_id: int) -> None:
-    """Run one scheduled run over a batch of corrections, appending to the logs under ``location``."""
-    p = _paths(location)
-    if not versions.exists(spark, p["first_run"]):
-        history.incremental_trips(base).write.mode("append").parquet(p["first_run"])
-    earlier = F.col("batch_id") < batch_id
-    current = base.select("trip_id", "loaded_at")
-    corrected = _log(spark, p["corrected"])
-    if corrected is not None:
-        current = current.unionByName(corrected.where(earlier).select("trip_id", "loaded_at"))
-    effective = changed_trips(current, batch).cache()
-    _write_partition(effective, p["corrected"], batch_id)
-
-    # The fact's newest load before this run: its first run and every earlier change.
-    loads = spark.read.parquet(p["first_run"]).select("loaded_at")
-    changed = _log(spark, p["changes"])
-    if changed is not None:
-        loads = loads.unionByName(changed.where(earlier).select("loaded_at"))
-    mark = loads.agg(F.max("loaded_at").alias("_m"))
-    fresh = clean_trips(effective).select(*history.INCREMENTAL_COLUMNS)
-    # The mark is a one-row aggregate; broadcasting it is bounded by construction.
-    changes = fresh.crossJoin(F.broadcast(mark)).where(F.col("_m").isNull() | (F.col("loaded_at") > F.col("_m"))).drop("_m")
-    _write_partition(changes, p["changes"], batch_id)
-    effective.unpersist()
+def stored_corrections(spark: SparkSession, location: str) -> DataFrame:
+    """The corrections of all completely stored batches."""
+    folders = versions.current_versions(spark, location)
+    return spark.read.schema(TRIP_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], TRIP_SCHEMA)
 
 
 def run_corrections(
-    spark: SparkSession,
-    correction_stream: DataFrame,
-    base: DataFrame,
-    location: str,
-    checkpoint: str,
-    available_now: bool = True,
+    correction_stream: DataFrame, location: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the incremental fact and the history of ``base`` current from a correction stream."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_corrections(spark, base, batch, location, batch_id)
-
-    writer = correction_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+    """Store a correction stream under ``location`` as it arrives."""
+    writer = correction_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: store_corrections(batch, location, batch_id)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def incremental_table(spark: SparkSession, location: str) -> DataFrame:
-    """The incremental fact: its first run with each trip's latest change applied."""
-    p = _paths(location)
-    first = spark.read.parquet(p["first_run"])
-    changes = _log(spark, p["changes"])
-    if changes is None:
-        return first
-    latest = history.newest_version(changes.select("batch_id", *history.INCREMENTAL_COLUMNS), "trip_id", "batch_id")
-    return history.upsert(first, latest.select(*history.INCREMENTAL_COLUMNS), "trip_id")
+def incremental_table(spark: SparkSession, base: DataFrame, location: str) -> DataFrame:
+    """The incremental fact of the trips ``base`` after the stored corrections."""
+    return history.replay_incremental_by_day(base, stored_corrections(spark, location))
 
 
 def history_table(spark: SparkSession, base: DataFrame, location: str) -> DataFrame:
-    """Every version of every trip: the base rows first, then each batch's corrections.
-
-    A version is closed by the next version of its trip; the window runs over
-    the versions of one trip, at most one per batch.
-    """
-    versions_ = base.select(F.lit(-1).alias("batch_id"), *TRIP_COLUMNS)
-    corrected = _log(spark, f"{location.rstrip('/')}/corrected")
-    if corrected is not None:
-        versions_ = versions_.unionByName(corrected.select("batch_id", *TRIP_COLUMNS))
-    following = Window.partitionBy("trip_id").orderBy("batch_id")
-    return versions_.select(
-        scd_id("trip_id", "loaded_at").alias("scd_id"),
-        *TRIP_COLUMNS,
-        F.col("loaded_at").alias("updated_at"),
-        F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(following).alias("valid_to"),
-    )
+    """Every version of every trip of ``base`` and of the stored corrections."""
+    return history.replay_snapshot_by_day(base, stored_corrections(spark, location))

@@ -17,7 +17,7 @@ def test_files_with_different_headers_keep_their_own_column_order(spark, scratch
     rows = read_trip_csv(spark, scratch_dir).orderBy("trip_id").collect()
     assert [(r["trip_id"], r["fare_amount"], r["tip_amount"]) for r in rows] == [
         ("1", "10.00", "1.00"), ("2", "20.00", "2.00"), ("3", "30.00", "3.00"),
-    ]
+    ]
     assert [r["line_number"] for r in rows] == [1, 1, 2]
 
 
