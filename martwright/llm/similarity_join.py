@@ -9,7 +9,7 @@ similar sets share a signature, and only sets that do are compared.
 
 Texts with equal sets are one node. The nodes of a signature are not paired with
 each other. Each node is first compared with its hub, the node around it with
-most shared signatures. Then only pairs that are still in different components
+most shared buckets. Then only pairs that are still in different components
 are compared, after a bit sketch has ruled out most of them. A pair in one
 component already needs no further link. Nothing else is left out.
 
@@ -160,9 +160,11 @@ def _text_sets(documents: DataFrame, words: int) -> DataFrame:
 
 
 def _shared_signatures(documents: DataFrame, params: JoinParams, shards: int) -> DataFrame:
-    """Rows (bucket, node) of signatures that several nodes have.
+    """Rows (bucket, node) of each different set of nodes that share a signature.
 
-    Tasks send the signatures of many texts as one row per shard, at some bytes each.
+    Tasks send the signatures of many texts as one row per shard, with each node
+    once and its number of signatures. Near copies share many signatures, so the
+    same nodes meet often; a bucket is the hash of its nodes and is kept once.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,20 +178,31 @@ def _shared_signatures(documents: DataFrame, params: JoinParams, shards: int) ->
                 shard = (codes % np.uint64(shards)).astype(np.int64)
                 order = np.lexsort((nodes[owners], shard))
                 codes = (codes[order] // np.uint64(shards)).astype("<u4")
-                sent, begins = np.unique(shard[order], return_index=True)
-                ends = np.append(begins[1:], len(order))
-                owned = nodes[owners][order]
+                shard, owned = shard[order], nodes[owners][order]
+                new = np.ones(len(order), bool)
+                new[1:] = (shard[1:] != shard[:-1]) | (owned[1:] != owned[:-1])
+                runs = np.flatnonzero(new)
+                lengths = np.diff(np.append(runs, len(order))).astype("<u4")
+                sent, begins = np.unique(shard, return_index=True)
+                edges = np.append(begins, len(order))
+                run_edges = np.searchsorted(runs, edges)
+
+                def cut(values: np.ndarray, at: np.ndarray) -> pa.Array:
+                    return pa.array([values[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())
+
                 yield pa.RecordBatch.from_pydict(
                     {
                         "shard": pa.array(sent, pa.int64()),
-                        "codes": pa.array([codes[a:b].tobytes() for a, b in zip(begins, ends, strict=True)], pa.binary()),
-                        "nodes": pa.array([owned[a:b].tobytes() for a, b in zip(begins, ends, strict=True)], pa.binary()),
+                        "codes": cut(codes, edges),
+                        "nodes": cut(owned[runs], run_edges),
+                        "lengths": cut(lengths, run_edges),
                     }
                 )
 
     def meet(table: pa.Table) -> pa.Table:
         codes = np.frombuffer(b"".join(table["codes"].to_pylist()), "<u4")
-        nodes = np.frombuffer(b"".join(table["nodes"].to_pylist()), np.int64)
+        lengths = np.frombuffer(b"".join(table["lengths"].to_pylist()), "<u4")
+        nodes = np.repeat(np.frombuffer(b"".join(table["nodes"].to_pylist()), np.int64), lengths)
         order = np.lexsort((nodes, codes))
         codes, nodes = codes[order], nodes[order]
         new = np.ones(len(codes), bool)
@@ -198,11 +211,18 @@ def _shared_signatures(documents: DataFrame, params: JoinParams, shards: int) ->
         shared = np.zeros(len(codes), bool)
         shared[1:] = codes[1:] == codes[:-1]
         shared[:-1] |= shared[1:]
-        buckets = codes[shared].astype(np.int64) * shards + table["shard"][0].as_py()
-        return pa.table({"bucket": pa.array(buckets), "node": pa.array(nodes[shared])})
-
-    sent = documents.select("text").mapInArrow(send, "shard long, codes binary, nodes binary")
-    return sent.groupBy("shard").applyInArrow(meet, "bucket long, node long")
+        codes, nodes = codes[shared], nodes[shared]
+        if not len(codes):
+            return pa.table({"bucket": pa.array([], pa.int64()), "node": pa.array([], pa.int64())})
+        begins = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+        sizes = np.diff(np.append(begins, len(codes)))
+        groups = mix(np.add.reduceat(mix(nodes.view(np.uint64) ^ _SPREAD), begins) + sizes.astype(np.uint64)).view(np.int64)
+        kept = np.zeros(len(groups), bool)
+        kept[np.unique(groups, return_index=True)[1]] = True
+        return pa.table({"bucket": pa.array(np.repeat(groups, sizes * kept)), "node": pa.array(nodes[np.repeat(kept, sizes)])})
+
+    sent = documents.select("text").mapInArrow(send, "shard long, codes binary, nodes binary, lengths binary")
+    return sent.groupBy("shard").applyInArrow(meet, "bucket long, node long").distinct()
 
 
 def _features(documents: DataFrame, words: int) -> DataFrame:
