@@ -10,8 +10,10 @@ similar sets share a signature, and only sets that do are compared.
 Texts with equal sets are one node. The nodes of a signature are not paired with
 each other. Each node is first compared with its hub, the node around it with
 most shared buckets. Then only pairs that are still in different components
-are compared, after a bit sketch has ruled out most of them. A pair in one
-component already needs no further link. Nothing else is left out.
+are compared. A pair in one component already needs no further link. Bit
+sketches rule out most pairs before their shingles are read: a short one while
+a signature's nodes are together, and one as long as the set needs for each pair
+that is left. Nothing else is left out.
 
 A 64-bit hash stands for each shingle and for each set.
 
@@ -32,9 +34,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.components import connected_components
+from martwright.llm.tables import stored_table
 from martwright.llm.words import hash_runs, hash_words, mix, text_blocks, text_bytes
 
-_PARTS, _TRIALS, _SKETCH_BITS = 3, 12, 512
+_PARTS, _TRIALS = 3, 12
+_SKETCH_BITS = 512  # of the short sketch; the long one grows with the set
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -130,13 +134,22 @@ def signatures(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
     return np.concatenate(found), np.concatenate(owners)
 
 
-def _sketches(values: np.ndarray, first: np.ndarray) -> list[bytes]:
-    """Per set, bits that say whether an odd number of its values falls on each; two sketches differ in no more bits than the sets in values."""
-    owners = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    spots = owners * _SKETCH_BITS + (mix(values + _SPREAD) % np.uint64(_SKETCH_BITS)).astype(np.int64)
-    odd = np.bincount(spots, minlength=(len(first) - 1) * _SKETCH_BITS) % 2
-    packed = np.packbits(odd.astype(bool).reshape(-1, _SKETCH_BITS), axis=1)
-    return [row.tobytes() for row in packed]
+def _sketches(values: np.ndarray, first: np.ndarray, bits: np.ndarray) -> list[bytes]:
+    """Per set, bits that say whether an odd number of its values falls on each; two sketches differ in no more bits than the sets in values.
+
+    ``bits`` is the length of each sketch, a power of two. The exclusive or of a sketch's halves is the sketch of half its length.
+    """
+    begins = np.append(0, np.cumsum(bits))
+    sizes = np.diff(first)
+    spots = np.repeat(begins[:-1], sizes) + (mix(values + _SPREAD) & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(spots, minlength=begins[-1]) & 1
+    packed = np.packbits(odd.astype(bool)).tobytes()
+    return [packed[a:b] for a, b in zip(begins[:-1] // 8, begins[1:] // 8, strict=True)]
+
+
+def _long_sketch_bits(sizes: np.ndarray) -> np.ndarray:
+    """At least one bit a shingle: unrelated sets then differ in clearly more bits than similar ones may."""
+    return np.maximum(_SKETCH_BITS, 2 ** np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
 
 
 def _text_sets(documents: DataFrame, words: int) -> DataFrame:
@@ -226,22 +239,49 @@ def _shared_signatures(documents: DataFrame, params: JoinParams, shards: int) ->
 
 
 def _features(documents: DataFrame, words: int) -> DataFrame:
-    """node, its shingles as bytes, and its sketch."""
+    """node, its number of shingles, these as bytes, and its two sketches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in text_blocks(batch["text"]):
                 values, first = shingle_sets(batch["text"][low:high], words)
                 own = [values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+                sizes = np.diff(first)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "node": pa.array(_set_sums(values, first)),
+                        "size": pa.array(sizes, pa.int64()),
                         "shingles": pa.array(own, pa.binary()),
-                        "sketch": pa.array(_sketches(values, first), pa.binary()),
+                        "sketch": pa.array(_sketches(values, first, np.full(len(sizes), _SKETCH_BITS)), pa.binary()),
+                        "long_sketch": pa.array(_sketches(values, first, _long_sketch_bits(sizes)), pa.binary()),
                     }
                 )
 
-    return documents.select("text").mapInArrow(run, "node long, shingles binary, sketch binary")
+    return documents.select("text").mapInArrow(run, "node long, size long, shingles binary, sketch binary, long_sketch binary")
+
+
+def _with_both(pairs: DataFrame, features: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` (a, b) with the features of a as ``one`` and those of b as ``other``."""
+    one, other = (features.select(F.col("node").alias(end), F.struct(*columns).alias(side)) for end, side in (("a", "one"), ("b", "other")))
+    return pairs.select("a", "b").join(one, "a").join(other, "b").select("a", "b", "one", "other")
+
+
+def _not_ruled_out(pairs: DataFrame, features: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose long sketches leave room for enough similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = [[np.frombuffer(x.as_buffer(), np.uint64) for x in batch[side].field("long_sketch")] for side in ("one", "other")]
+            apart = []
+            for x, y in zip(*sides, strict=True):
+                short = min(len(x), len(y))
+                x, y = (np.bitwise_xor.reduce(side.reshape(-1, short)) for side in (x, y))
+                apart.append(int(np.bitwise_count(x ^ y).sum(dtype=np.int64)))
+            sizes = sum(batch[side].field("size").to_numpy() for side in ("one", "other"))
+            near = (100 + percent) * np.array(apart, np.int64) <= (100 - percent) * sizes
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    return _with_both(pairs, features, "size", "long_sketch").mapInArrow(run, "a long, b long")
 
 
 def _links(pairs: DataFrame, features: DataFrame, percent: int) -> DataFrame:
@@ -250,15 +290,13 @@ def _links(pairs: DataFrame, features: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for one, other in zip(batch["one"], batch["other"], strict=True):
+            for one, other in zip(*(batch[side].field("shingles") for side in ("one", "other")), strict=True):
                 x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (one, other))
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    one = features.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
-    other = features.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
-    return pairs.join(one, "a").join(other, "b").mapInArrow(run, "a long, b long")
+    return _with_both(pairs, features, "shingles").mapInArrow(run, "a long, b long")
 
 
 def _pairs_apart(members: DataFrame, percent: int, shards: int) -> DataFrame:
@@ -293,11 +331,13 @@ def similar_texts(documents: DataFrame, folder: str, params: JoinParams = JoinPa
 
     Intermediate tables are stored under ``folder``.
     """
-    spark = documents.sparkSession
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+        return stored_table(rows, f"{folder}/{name}")
+
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        near = stored(_not_ruled_out(pairs, features, params.percent), f"{name}-candidates")
+        return stored(_links(near, features, params.percent), name)
 
     sets = stored(_text_sets(documents, params.words), "sets")
     nodes = stored(
@@ -315,15 +355,14 @@ def similar_texts(documents: DataFrame, folder: str, params: JoinParams = JoinPa
     hubs = members.join(weights, "node").groupBy("bucket").agg(F.max(rank).alias("hub"))
     nearest = members.join(hubs, "bucket").groupBy("node").agg(F.max("hub").alias("hub"))
     to_hub = nearest.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).where("a != b")
-    first_links = stored(_links(to_hub, features, params.percent), "hub-links")
+    first_links = links(to_hub, "hub-links")
     labels = connected_components(first_links, f"{folder}/hub-components")
 
     labelled = weights.select("node").join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
     told = members.join(labelled, "node")
     mixed = told.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    about = nodes.select("node", "size").join(features.select("node", "sketch"), "node")
-    open_members = told.join(mixed.select("bucket"), "bucket", "left_semi").join(about, "node")
-    other_links = stored(_links(stored(_pairs_apart(open_members, params.percent, shards), "pairs"), features, params.percent), "links")
+    open_members = told.join(mixed.select("bucket"), "bucket", "left_semi").join(features.select("node", "size", "sketch"), "node")
+    other_links = links(stored(_pairs_apart(open_members, params.percent, shards), "pairs"), "links")
     components = connected_components(first_links.union(other_links), f"{folder}/components")
 
     joined = nodes.join(components, "node", "left").select("node", "doc_id", F.coalesce("label", "node").alias("label"))
