@@ -93,7 +93,9 @@ def signatures(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
 
     A set signs for its own band and for the next one. Where too many partitions
     are thin, with all shingles in one part, the set signs again with another
-    cut, and so does any similar set for which no fuller partition agrees.
+    cut, and so does any similar set for which no fuller partition agrees. A
+    band's spare partitions allow for twice the thin ones that its smallest sets
+    are expected to have, so few sets sign again.
     """
     sizes = np.diff(first)
     tops = size_bands(percent, int(sizes.max(initial=0)))
@@ -101,12 +103,15 @@ def signatures(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
     for ahead in (0, 1):
         band = np.searchsorted(tops, sizes) + ahead
         bound = (100 - percent) * 2 * tops[np.minimum(band, len(tops) - 1)] // (100 + percent)
+        needed = bound // 2 + 1
+        smallest = tops[np.maximum(band - 1, 0)] * percent / 100
+        spares = 1 + (2 * _PARTS * needed * np.exp(-smallest * (_PARTS - 1) / (_PARTS * needed))).astype(np.int64)
         active = np.flatnonzero((sizes > 0) & (bound > 0))  # with a bound of 0 only equal sets are similar
         for trial in range(_TRIALS):
             if not len(active):
                 break
-            spare = 1 + bound[active] // 128
-            partitions = bound[active] // 2 + 1 + spare
+            spare = spares[active]
+            partitions = needed[active] + spare
             lengths = sizes[active]
             own = np.repeat(np.arange(len(active)), lengths)
             inside = np.arange(len(own)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
