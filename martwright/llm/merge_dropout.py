@@ -5,18 +5,20 @@ An agenda holds the possible merges of neighbouring pieces, best score first.
 The new words of a batch go through their agendas together, one merge each at a
 time, as array operations; very long words take theirs alone, with a heap.
 Each merge taken from it is skipped with some probability, decided by a hash of
-the seed, the word and the merge's place. So a seed always gives the same
-segmentation, and another seed gives another one.
+the seed, the row's doc_id and text, the word's place in the text and the merge's
+turn. So a seed always gives the same segmentation, and another seed gives
+another one.
 
 No piece reaches over the start of a word, so texts are cut before their spaces
-and words are segmented alone. A word has up to ``variants`` segmentations per
-seed; its place in the text decides which of them is used.
+and words are segmented alone. Every place in a text draws anew, so a word varies
+as often as it occurs. Only segmentations without a skipped merge are remembered.
 
 Characters outside the vocabulary, and the mark that stands for a space, are
 written as bytes, so decoding gives back every text exactly.
 
-Odd rows: a null text is empty and has no ids. Equal texts have equal ids. An
-empty table gives no rows. Other columns are ignored.
+Odd rows: a null text is empty and has no ids. Rows with equal doc_id and text
+have equal ids; copies of a text under other doc_ids vary. An empty table gives
+no rows. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -47,7 +49,6 @@ class DropoutParams:
 
     dropout: float = 0.1
     seed: int = 0
-    variants: int = 4
 
 
 class MergeDropout:
@@ -71,7 +72,7 @@ class MergeDropout:
                 plain = piece.replace(_SPACE_MARK, " ")
                 self._ids[plain], self._scores[plain] = i, pieces.get_score(i)
                 self._decoded.append(plain.encode())
-        self._known: list[dict[str, bytes]] = [{} for _ in range(params.variants)]
+        self._known: dict[str, bytes] = {}
         self._index_merges()
 
     def _index_merges(self) -> None:
@@ -85,17 +86,22 @@ class MergeDropout:
         )
         self._merge_keys, self._merge_ids, self._merge_ranks = np.array(merges, np.int64).T.copy()
 
-    def _skips(self, words: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """Whether the merge of characters ``low`` to ``high`` is skipped in each word, given by its key."""
-        places = mix(low.astype(np.uint64) << np.uint64(32) | high.astype(np.uint64))
-        return mix(words ^ places) < np.uint64(self._params.dropout * (2**64 - 2**12))
-
-    def _key(self, variant: int, word: str) -> int:
-        return xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"), self._params.seed * 1000 + variant)
-
-    def segment(self, word: str, variant: int = 0) -> list[str]:
-        """Pieces of one word, which may begin with spaces."""
-        scores, dropout, key = self._scores, self._params.dropout, np.array([self._key(variant, word)], np.uint64)
+    def _skips(self, keys: np.ndarray, turn: int) -> np.ndarray:
+        """Whether the merge that comes up at this turn is skipped, for each word's key."""
+        return mix(keys ^ mix(np.array([turn + 1], np.uint64))) < np.uint64(self._params.dropout * (2**64 - 2**12))
+
+    def _varied(self, keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Words that may skip a merge: without a skip, a word has fewer merges than characters."""
+        varied, left, turn = np.zeros(len(keys), bool), np.arange(len(keys)), 0
+        while self._params.dropout and len(left := left[sizes[left] > turn + 1]):
+            skips = self._skips(keys[left], turn)
+            varied[left[skips]] = True
+            left, turn = left[~skips], turn + 1
+        return varied
+
+    def segment(self, word: str, key: int | None = None) -> list[str]:
+        """Pieces of one word, which may begin with spaces. Without a key, no merge is skipped."""
+        scores, turn = self._scores, -1
         ends = list(range(1, len(word) + 1))  # by start of a piece: its end, or 0 once merged away
         before = list(range(-1, len(word) - 1))
         agenda = [(-scores[word[i : i + 2]], i, i + 1, i + 2) for i in range(len(word) - 1) if word[i : i + 2] in scores]
@@ -104,7 +110,8 @@ class MergeDropout:
             _, low, middle, high = heapq.heappop(agenda)
             if ends[low] != middle or middle >= len(word) or ends[middle] != high:
                 continue  # one of the two pieces has changed
-            if dropout and self._skips(key, np.array([low]), np.array([high]))[0]:
+            turn += 1
+            if key is not None and self._skips(np.array([key], np.uint64), turn)[0]:
                 continue
             ends[low], ends[middle] = high, 0
             if high < len(word):
@@ -120,20 +127,20 @@ class MergeDropout:
             low = ends[low]
         return found
 
-    def _word_ids(self, variant: int, word: str) -> bytes:
+    def _word_ids(self, key: int | None, word: str) -> bytes:
         ids = []
-        for piece in self.segment(word, variant):
+        for piece in self.segment(word, key):
             own = self._ids.get(piece)
             ids += [own] if own is not None else [self._bytes_ids[b] for b in piece.encode("utf-8", "surrogatepass")]
         return np.array(ids, "<i4").tobytes()
 
-    def _segment_together(self, keys: list[tuple[int, str]]) -> list[bytes]:
-        """Ids of many (variant, word) keys. Every round takes the best merge from each word's agenda."""
+    def _segment_together(self, keys: list[tuple[int | None, str]]) -> list[bytes]:
+        """Ids of many words with their keys, all or none of them None. Every round takes the best merge from each word's agenda."""
         sizes = np.array([len(word) for _, word in keys])
         codes = np.frombuffer("".join(word for _, word in keys).encode("utf-32-le", "surrogatepass"), np.uint32)
         distinct, place = np.unique(codes, return_inverse=True)
         known = np.array([self._ids.get(chr(code), -1 - int(code)) for code in distinct], np.int64)  # below 0: not a piece
-        hashes = np.array([self._key(*key) for key in keys], np.uint64)
+        hashes = None if keys[0][0] is None else np.array([key for key, _ in keys], np.uint64)
         own, pieces = np.repeat(np.arange(len(keys)), sizes), known[place]
         low = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         high, never = low + 1, np.int64(1) << 62
@@ -148,13 +155,14 @@ class MergeDropout:
             return self._merge_ids[at], np.where(fits, self._merge_ranks[at] << 32 | low[spots], never)
 
         merged, ranks = find(np.arange(len(own)))
-        done = []
+        done, turn = [], 0
         while len(own):
             begins = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
             best = np.minimum.reduceat(ranks, begins)
             lengths = np.diff(np.append(begins, len(own)))
             taken = np.flatnonzero((ranks == np.repeat(best, lengths)) & (ranks < never))
-            skipped = self._skips(hashes[own[taken]], low[taken], high[taken + 1]) if self._params.dropout else np.zeros(len(taken), bool)
+            skipped = np.zeros(len(taken), bool) if hashes is None else self._skips(hashes[own[taken]], turn)
+            turn += 1
             ranks[taken[skipped]] = never
             taken = taken[~skipped]
             pieces[taken], high[taken] = merged[taken], high[taken + 1]
@@ -186,28 +194,35 @@ class MergeDropout:
         )
         return np.array([i for own in spelled for i in own], "<i4").tobytes()
 
-    def _learn(self, variant: int, words: set[str]) -> None:
-        """Segment the words whose segmentation of this variant is not remembered."""
-        known = self._known[variant]
-        if len(known) > _MOST_WORDS // self._params.variants:
-            known.clear()
-        new = words.difference(known)
-        short = [(variant, word) for word in new if len(word) <= _LONG_WORD]
-        if short:
-            known.update(zip((word for _, word in short), self._segment_together(short), strict=True))
-        known.update((word, self._word_ids(variant, word)) for word in new if len(word) > _LONG_WORD)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers. Neighbouring words take turns with the variants."""
+    def _segment_all(self, keys: list[tuple[int | None, str]]) -> list[bytes]:
+        """Ids of many words with their keys; very long words are segmented alone."""
+        short = [key for key in keys if len(key[1]) <= _LONG_WORD]
+        together = iter(self._segment_together(short) if short else [])
+        return [next(together) if len(key[1]) <= _LONG_WORD else self._word_ids(*key) for key in keys]
+
+    def encode(self, texts: list[str], names: list | None = None) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit integers. Equal texts vary by their names."""
         split = [_WORD.findall(" " + text) if text else [] for text in texts]
-        found: list[list[bytes]] = [[b""] * len(words) for words in split]
-        turns = self._params.variants
-        for variant in range(turns):
-            self._learn(variant, {word for words in split for word in words[variant::turns]})
-            known = self._known[variant]
-            for words, ids in zip(split, found, strict=True):
-                ids[variant::turns] = map(known.__getitem__, words[variant::turns])
-        return [b"".join(ids) for ids in found]
+        words = [word for own in split for word in own]
+        seeds = [
+            xxhash.xxh64_intdigest(f"{name} {text}".encode("utf-8", "surrogatepass"), self._params.seed)
+            for name, text in zip(names or [None] * len(texts), texts, strict=True)
+        ]
+        counts = np.array([len(own) for own in split], np.int64)
+        ends = np.cumsum(counts)
+        places = np.arange(len(words)) - np.repeat(ends - counts, counts)
+        keys = mix(np.repeat(np.array(seeds, np.uint64), counts) ^ mix(places.astype(np.uint64) + np.uint64(1)))
+        varied = self._varied(keys, np.array([len(word) for word in words], np.int64))
+        if len(self._known) > _MOST_WORDS:
+            self._known.clear()
+        new = list({word for word, other in zip(words, varied.tolist(), strict=True) if not other}.difference(self._known))
+        self._known.update(zip(new, self._segment_all([(None, word) for word in new]), strict=True))
+        found = list(map(self._known.get, words))
+        spots = np.flatnonzero(varied)
+        other = self._segment_all([(key, words[i]) for key, i in zip(keys[spots].tolist(), spots.tolist(), strict=True)])
+        for i, ids in zip(spots.tolist(), other, strict=True):
+            found[i] = ids
+        return [b"".join(found[end - count : end]) for end, count in zip(ends.tolist(), counts.tolist(), strict=True)]
 
     def decode(self, ids: bytes) -> str:
         """The text that the ids stand for."""
@@ -227,7 +242,7 @@ def encode_documents(documents: DataFrame, model: str, params: DropoutParams = D
         for batch in batches:
             for low, high in text_blocks(batch["text"]):
                 texts = [text or "" for text in batch["text"][low:high].to_pylist()]
-                encoded = processor.encode(texts)
+                encoded = processor.encode(texts, batch["doc_id"][low:high].to_pylist())
                 offsets = np.cumsum([0, *(len(ids) // 4 for ids in encoded)])
                 ids = pa.array(np.frombuffer(b"".join(encoded), "<i4"))
                 yield pa.RecordBatch.from_pydict(

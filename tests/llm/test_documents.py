@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -165,6 +166,32 @@ def test_dropout_varies_by_seed_and_decodes_exactly(documents, nothing):
     assert encode_documents(nothing, model).count() == 0
 
 
+def test_dropout_draws_anew_at_every_place(spark):
+    model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    text = " ".join(["the"] * 5000)
+    table = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text)], "doc_id long, text string")
+    found = Counter((r["doc_id"], tuple(r["ids"])) for r in encode_documents(table, model).collect())
+    counts = sorted(found.values())
+    assert counts == [1, 1, 2] and len({hash(ids) for _, ids in found}) == 3
+    decoded = MergeDropout(model)._decoded
+    pieces = [decoded[i] for i in found.most_common(1)[0][0][1]]
+    forms = Counter(b"|".join(pieces).replace(b"| ", b"\n ").split(b"\n"))
+    # The last merge, of " t" and "he", is skipped one time in ten; earlier skips give the rarer forms.
+    assert len(forms) > 4 and 0.85 < forms[b" the"] / 5000 < 0.91
+
+
+def test_long_texts_and_space_marks_have_the_models_own_ids():
+    from sentencepiece import SentencePieceProcessor
+
+    model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    plain, varied, own = MergeDropout(model, DropoutParams(0)), MergeDropout(model), SentencePieceProcessor(model_file=model)
+    texts = ["one  two three " * 200, "x" * 3000 + " y", " " * 900 + "a b" + " " * 900]
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in plain.encode(texts)] == own.encode(texts)
+    marked = ["▁", "a▁b \ue000▁\ue000 c", "▁ ▁▁ \ue000" * 300]
+    assert [varied.decode(ids) for ids in varied.encode(texts + marked)] == texts + marked
+    assert np.frombuffer(plain.encode(["a▁"])[0], "<i4").tolist()[-3:] == [own.piece_to_id(f"<0x{b:02X}>") for b in "▁".encode()]
+
+
 @pytest.mark.parametrize(
     ("fit", "score", "label", "mark"),
     [(fit_toxicity, score_toxicity, "toxic", "nastyword"), (fit_quality, score_quality, "quality", "fine, indeed.")],
