@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.llm.collocations import collocations
+from martwright.llm.importance import draw, weigh
 from martwright.llm.line_rules import clean_lines
 from martwright.llm.merge_dropout import encode_documents
 from martwright.llm.multi_index import build_index, search, usable_vectors
 from martwright.llm.packing import PackingParams, pack_pieces
 from martwright.llm.passage_dedup import remove_repeated_passages
 from martwright.llm.quality_model import fit_quality, score_quality
+from martwright.llm.secrets import scan_secrets, span_digests
 from martwright.llm.similarity_join import JoinParams, similar_texts
 from martwright.llm.tokens import token_pieces
 from martwright.llm.toxicity import fit_toxicity, score_toxicity
@@ -93,3 +96,20 @@ def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
 def varied_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subword ids of every document under seeded merge dropout, each decoded again as a check."""
     return encode_documents(_read(spark, data_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every document towards the benchmark texts, and the rank of the twentieth part that is drawn by it."""
+    weighed = weigh(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+    return draw(weighed, fresh_location(spark, "resampled"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document. A source owns its documents, and each of them is a repository."""
+    scanned = scan_secrets(_read(spark, data_dir, "documents"), fresh_location(spark, "secrets"), "source", "doc_id")
+    return span_digests(scanned)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations(_read(spark, data_dir, "documents"), fresh_location(spark, "phrases"))
