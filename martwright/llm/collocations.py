@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,16 +52,6 @@ class PhraseParams:
     filter_bits: int = 1 << 26
 
 
-@dataclass
-class Phrases:
-    """The different phrases of one length in a shard: their prefix among those one word shorter, last word, hash and count."""
-
-    prefix: np.ndarray
-    last: np.ndarray
-    hashes: np.ndarray
-    counts: np.ndarray
-
-
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[pa.Array, pa.Array, int]]:
     """Languages, texts and text bytes of one shard after the other."""
     parts, size = [], 0
@@ -82,64 +73,84 @@ def _joined(parts: list[pa.RecordBatch], size: int) -> tuple[pa.Array, pa.Array,
     return whole["lang"].combine_chunks(), whole["text"].cast(pa.large_string()).combine_chunks(), size
 
 
-def mine(langs: pa.Array, texts: pa.Array, longest: int, keep: Callable[[Phrases], np.ndarray]):
-    """Yield the kept phrases of each length: languages, phrases as text, hashes and counts.
-
-    ``keep`` says which phrases stay; a phrase is only counted if those that lack
-    its first or its last word stay. Before them come the languages with all their words.
+class Words(NamedTuple):
+    """The words of a shard: their text, the place of their document, and whether the next word is in the same piece."""
+
+    spelled: pa.Array
+    text: np.ndarray
+    follows: np.ndarray
+
+
+def split_words(texts: pa.Array) -> Words:
+    """Lower-case words in text order; A to Z count as a to z. Works block by block, so it adds little to the texts."""
+    spelled, owners, same_piece = [], [], []
+    for low, high in text_blocks(texts):
+        data, offsets = text_bytes(texts[low:high])
+        data = _LOWER[data]
+        kinds = _KIND[data]
+        inside = kinds == 2
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        heads = offsets[:-1][offsets[:-1] < offsets[1:]]
+        begins[heads] = inside[heads]
+        starts = np.flatnonzero(begins)
+        text = np.searchsorted(offsets, starts, "right") - 1
+        piece = np.cumsum(kinds == 0, dtype=np.int32)[starts]
+        kept = np.cumsum(inside, dtype=np.int32)
+        bounds = np.append(kept[starts] - 1, kept[-1] if len(kept) else 0).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data[inside])]
+        spelled.append(pa.Array.from_buffers(pa.binary(), len(starts), buffers))
+        owners.append((text + low).astype(np.int32))
+        same_piece.append(np.append((piece[1:] == piece[:-1]) & (text[1:] == text[:-1]), np.zeros(min(1, len(starts)), bool)))
+    if not spelled:
+        return Words(pa.array([], pa.large_binary()), np.zeros(0, np.int32), np.zeros(0, bool))
+    coded = pa.chunked_array(spelled).dictionary_encode().combine_chunks()
+    return Words(coded, np.concatenate(owners), np.concatenate(same_piece))
+
+
+def mine(langs: pa.Array, texts: pa.Array, longest: int, keep: Callable[[np.ndarray, Callable[[], np.ndarray]], np.ndarray]):
+    """Yield the phrases of each length that stay: their languages, texts, hashes and counts.
+
+    ``keep`` decides by the counts of all different phrases and a function that
+    gives their hashes. A phrase is only counted if those without its first and
+    without its last word stay. First come all languages, with an empty phrase
+    and the number of their words.
     """
-    data, offsets = text_bytes(texts)
-    data = _LOWER[data]
-    kinds = _KIND[data]
-    inside = kinds == 2
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    heads = offsets[:-1][offsets[:-1] < offsets[1:]]
-    begins[heads] = inside[heads]
-    starts = np.flatnonzero(begins)
-    if not len(starts):
+    words = split_words(texts)
+    if not len(words.spelled):
         return
-    text = np.searchsorted(offsets, starts, "right") - 1
-    piece = np.cumsum(kinds == 0, dtype=np.int32)[starts]
-    follows = np.append((piece[1:] == piece[:-1]) & (text[1:] == text[:-1]), False)  # the next word is in the same piece
-    kept = np.append(0, np.cumsum(inside))
-    bounds = pa.py_buffer(np.append(kept[starts], kept[-1]).astype(np.int64))
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, bounds, pa.py_buffer(data[inside])])
-    coded = words.dictionary_encode()
-    codes, names = coded.indices.to_numpy().astype(np.int64), coded.dictionary
+    codes, names = words.spelled.indices.to_numpy(), words.spelled.dictionary
     name_bytes, name_ends = text_bytes(names)
     name_hashes = hash_ranges(name_bytes, name_ends[:-1], name_ends[1:])
-    del data, kinds, inside, begins, kept, piece, words, coded
-
     spoken = langs.dictionary_encode()
-    lang = spoken.indices.to_numpy().astype(np.int64)[text]
-    totals = np.bincount(lang, minlength=len(spoken.dictionary))
-    yield spoken.dictionary, pa.array([b""] * len(totals), pa.large_binary()), np.zeros(len(totals), np.uint64), totals
+    ids = spoken.indices.to_numpy()[words.text]  # of the phrase that begins at each place
+    counts = np.bincount(ids, minlength=len(spoken.dictionary))
+    of_lang, hashes, spelled = np.arange(len(counts)), np.zeros(len(counts), np.uint64), pa.array([b""] * len(counts), pa.binary())
+    yield spoken.dictionary, spelled, hashes, counts
 
-    ids, places = lang, np.arange(len(codes))  # of the phrase that begins at each place
-    phrases = Phrases(ids, places, np.zeros(len(totals), np.uint64), totals)
-    of_lang, spelled = np.arange(len(totals)), None
+    places = np.arange(len(codes), dtype=np.int32)
     for length in range(1, longest + 1):
-        keys = pa.array(ids * len(names) + codes[places + length - 1]).dictionary_encode()
+        keys = pa.array(ids.astype(np.int64) * len(names) + codes[places + (length - 1)]).dictionary_encode()
         ids, distinct = keys.indices.to_numpy(), keys.dictionary.to_numpy()
-        prefix, last = np.divmod(distinct, len(names))
-        hashes = mix(phrases.hashes[prefix] * np.uint64(0xA0761D6478BD642F) + name_hashes[last])
-        phrases = Phrases(prefix, last, hashes, np.bincount(ids, minlength=len(distinct)))
-        stay = keep(phrases)
-        if not stay.any():
+        counts = np.bincount(ids, minlength=len(distinct))
+
+        def hashed(keys: np.ndarray = distinct, before: np.ndarray = hashes) -> np.ndarray:
+            return mix(before[keys // len(names)] * np.uint64(0xA0761D6478BD642F) + name_hashes[keys % len(names)])
+
+        stay = np.flatnonzero(keep(counts, hashed))
+        if not len(stay):
             return
-        at = pa.array(np.flatnonzero(stay))
-        word = names.take(pa.array(last[stay]))
-        of_lang = of_lang[prefix[stay]]
-        spelled = word if length == 1 else pc.binary_join_element_wise(spelled.take(pa.array(prefix[stay])), word, pa.scalar(b" ", pa.large_binary()))
-        phrases = Phrases(prefix[stay], last[stay], hashes[stay], phrases.counts[stay])
-        yield spoken.dictionary.take(pa.array(of_lang)), spelled, phrases.hashes, phrases.counts
-
-        renumbered = np.full(len(distinct), -1, np.int64)
-        renumbered[at.to_numpy()] = np.arange(len(at))
+        prefix, last = np.divmod(distinct[stay], len(names))
+        word = names.take(pa.array(last))
+        spelled = pc.binary_join_element_wise(spelled.take(pa.array(prefix)), word, b" ") if length > 1 else word
+        of_lang, hashes = of_lang[prefix], hashed(distinct[stay])
+        yield spoken.dictionary.take(pa.array(of_lang)), spelled, hashes, counts[stay]
+
+        renumbered = np.full(len(distinct), -1, np.int32)
+        renumbered[stay] = np.arange(len(stay))
         ids = renumbered[ids]
         places, ids = places[ids >= 0], ids[ids >= 0]
-        longer = np.append(places[1:] == places[:-1] + 1, False) & follows[places]
+        longer = np.append(places[1:] == places[:-1] + 1, False) & words.follows[places]
         places, ids = places[longer], ids[longer]
 
 
@@ -150,7 +161,7 @@ def likely_phrases(documents: DataFrame, total: int, params: PhraseParams) -> np
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, texts, size in _shards(batches, shard_bytes):
             least = max(1, -(-params.support * size // total))
-            for _, _, hashes, _ in mine(langs, texts, params.longest, lambda found: found.counts >= least):
+            for _, _, hashes, _ in mine(langs, texts, params.longest, lambda counts, _: counts >= least):
                 yield pa.RecordBatch.from_arrays([pa.array((hashes % np.uint64(params.filter_bits)).astype(np.int64))], ["bit"])
 
     bits = documents.mapInArrow(run, "bit long")
@@ -176,13 +187,13 @@ def frequent_phrases(documents: DataFrame, params: PhraseParams = PhraseParams()
     shared = documents.sparkSession.sparkContext.broadcast(likely_phrases(texts, total, params))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def likely(found: Phrases) -> np.ndarray:
-            bits = found.hashes % np.uint64(params.filter_bits)
+        def likely(_: np.ndarray, hashes: Callable[[], np.ndarray]) -> np.ndarray:
+            bits = hashes() % np.uint64(params.filter_bits)
             return (shared.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
         for langs, texts, _ in _shards(batches, shard_bytes):
             for lang, phrase, _, counts in mine(langs, texts, params.longest, likely):
-                columns = [lang.cast(pa.string()), phrase.cast(pa.large_string()).cast(pa.string()), pa.array(counts.astype(np.int64))]
+                columns = [lang.cast(pa.string()), phrase.cast(pa.string()), pa.array(counts.astype(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
     counted = texts.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
