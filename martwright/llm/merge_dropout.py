@@ -28,6 +28,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -181,23 +182,30 @@ class MergeDropout:
                 merged[around], ranks[around] = find(around)
         owners, ids = (np.concatenate(parts) for parts in zip(*done, strict=True))
         order = np.argsort(owners, kind="stable")
-        ids = ids[order]
-        ends = np.cumsum(np.bincount(owners, minlength=len(keys))).tolist()
-        return [self._with_bytes(ids[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-
-    def _with_bytes(self, ids: np.ndarray) -> bytes:
-        """The ids with characters outside the vocabulary spelled as bytes."""
-        if ids.min() >= 0:
-            return ids.astype("<i4").tobytes()
-        spelled = (
-            [i] if i >= 0 else [self._bytes_ids[b] for b in chr(-1 - i).encode("utf-8", "surrogatepass")] for i in ids.tolist()
-        )
-        return np.array([i for own in spelled for i in own], "<i4").tobytes()
+        owners, ids = self._with_bytes(owners[order], ids[order])
+        whole = ids.astype("<i4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(owners, minlength=len(keys)))).tolist()
+        return [whole[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+
+    def _with_bytes(self, owners: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words with characters outside the vocabulary spelled as bytes."""
+        odd = np.flatnonzero(ids < 0)
+        if not len(odd):
+            return owners, ids
+        spelled = [[self._bytes_ids[b] for b in chr(-1 - i).encode("utf-8", "surrogatepass")] for i in ids[odd].tolist()]
+        sizes = np.ones(len(ids), np.int64)
+        sizes[odd] = [len(own) for own in spelled]
+        owners, longer = np.repeat(owners, sizes), np.repeat(ids, sizes)
+        longer[longer < 0] = [i for own in spelled for i in own]
+        return owners, longer
 
     def _segment_all(self, keys: list[tuple[int | None, str]]) -> list[bytes]:
         """Ids of many words with their keys; very long words are segmented alone."""
         short = [key for key in keys if len(key[1]) <= _LONG_WORD]
-        together = iter(self._segment_together(short) if short else [])
+        together = self._segment_together(short) if short else []
+        if len(short) == len(keys):
+            return together
+        together = iter(together)
         return [next(together) if len(key[1]) <= _LONG_WORD else self._word_ids(*key) for key in keys]
 
     def encode(self, texts: list[str], names: list | None = None) -> list[bytes]:
@@ -215,11 +223,11 @@ class MergeDropout:
         varied = self._varied(keys, np.array([len(word) for word in words], np.int64))
         if len(self._known) > _MOST_WORDS:
             self._known.clear()
-        new = list({word for word, other in zip(words, varied.tolist(), strict=True) if not other}.difference(self._known))
+        new = list(set(compress(words, (~varied).tolist())).difference(self._known))
         self._known.update(zip(new, self._segment_all([(None, word) for word in new]), strict=True))
         found = list(map(self._known.get, words))
         spots = np.flatnonzero(varied)
-        other = self._segment_all([(key, words[i]) for key, i in zip(keys[spots].tolist(), spots.tolist(), strict=True)])
+        other = self._segment_all(list(zip(keys[spots].tolist(), compress(words, varied.tolist()), strict=True)))
         for i, ids in zip(spots.tolist(), other, strict=True):
             found[i] = ids
         return [b"".join(found[end - count : end]) for end, count in zip(ends.tolist(), counts.tolist(), strict=True)]
