@@ -8,41 +8,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.jobs import pack_documents
-from martwright.llm.line_rules import clean_lines
+from martwright.llm.line_rules import keep_clean
 from martwright.llm.passage_dedup import remove_repeated_passages
-from martwright.llm.quality_model import fit_quality, score_quality
+from martwright.llm.quality_model import fit_quality, keep_good
 from martwright.llm.similarity_join import similar_texts
 from martwright.sources.workspace import fresh_location
 
+_KEY = "_document"
 
-def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` with the texts of ``texts`` (doc_id, text); documents that are not in it go."""
-    columns = [c for c in docs.columns if c not in ("text", "n_chars")]
-    joined = docs.select(*columns).join(texts.select("doc_id", "text"), "doc_id")
-    return joined.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+def _counted(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` brought up to date, if there is one."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier accepts."""
-    model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    good = score_quality(docs, model).where("predicted = 1").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the documents that the quality classifier accepts. Rows are judged alone, so repeated ones share their fate."""
+    return keep_good(docs, fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def clean_by_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that fail a rule, and the documents that fail as a whole."""
-    return _with_text(docs, clean_lines(docs, with_text=True).where("kept"))
+    """Drop lines that fail a rule, and the documents that fail as a whole, those without a text among them."""
+    return _counted(keep_clean(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = similar_texts(docs, fresh_location(spark, "similar"))
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Documents are told apart by id and text, so ids may be null or repeat. Of rows
+    that are equal in both, one is kept. The join and the choice among equal
+    rows share one exchange.
+    """
+    keyed = docs.withColumn(_KEY, F.struct("doc_id", F.md5("text").alias("text")))
+    groups = similar_texts(keyed.select(F.col(_KEY).alias("doc_id"), "text"), fresh_location(spark, "similar"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(_KEY)).hint("merge")
+    return keyed.join(first, _KEY, "left_semi").dropDuplicates([_KEY]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages that a document with a smaller id holds, and documents of which nothing is left."""
-    return _with_text(docs, remove_repeated_passages(docs, with_text=True).where("text != ''"))
+    """Remove passages that a document with a smaller id holds, and documents of which nothing is left.
+
+    Documents with equal ids, or with none, keep what they share with each other.
+    """
+    left = remove_repeated_passages(docs, with_text=True).where("text != ''")
+    others = {c: F.col("others").getField(c) for c in docs.columns if c not in ("doc_id", "text")}
+    columns = [others[c].alias(c) if c in others else F.col(c) for c in docs.columns]
+    return _counted(left.select(*columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -180,3 +180,18 @@ def clean_lines(documents: DataFrame, rules: LineRules = LineRules(), with_text:
 
     schema = f"doc_id {kind}, {COLUMNS}" + (", text string" if with_text else "")
     return documents.select("doc_id", "text").mapInArrow(run, schema)
+
+
+def keep_clean(documents: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
+    """The rows of ``documents`` that are kept, with all their columns and the failed lines cut from ``text``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.schema.get_field_index("text")
+            for low, high in text_blocks(batch["text"]):
+                part = batch.slice(low, high - low)
+                counts, starts, fails = judge(part["text"], rules)
+                text = _cleaned(part["text"], starts, fails).cast(part["text"].type)
+                yield part.set_column(place, part.schema.field(place), text).filter(pa.array(counts["kept"]))
+
+    return documents.mapInArrow(run, documents.schema)

@@ -36,6 +36,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.llm.suffix_array import common_prefixes, sort_suffixes
 from martwright.llm.words import hash_ranges, mix, text_bytes
@@ -285,20 +286,23 @@ def _remove(table: pa.Table, replies: pa.Table, params: PassageParams, with_text
             "n_spans": int(lost[:1].sum() + (lost[1:] & ~lost[:-1]).sum()),
             "kept_sha256": hashlib.sha256(kept).hexdigest(),
         }
-        yield row | ({"text": kept.decode("utf-8", "ignore")} if with_text else {})
+        yield row | ({"text": kept.decode("utf-8", "ignore"), "others": table["others"][i].as_py()} if with_text else {})
 
 
 def remove_repeated_passages(
     documents: DataFrame, params: PassageParams = PassageParams(), with_text: bool = False
 ) -> DataFrame:
-    """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and, on request, what is left as ``text``.
+    """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and, on request, text and others.
 
-    In ``text``, characters that lost some of their bytes are left out whole.
+    ``text`` is what is left, without characters that lost some of their bytes.
+    ``others`` holds the row's further columns, which need no join so.
     """
     total = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     batches, shards = max(1, -(-total // params.batch_bytes)), max(1, -(-total // params.shard_bytes))
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch")
-    dealt = documents.select(batch, F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)).alias("batch")
+    dealt = [batch, F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
+    others = F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text"))).alias("others")
+    dealt = documents.select(*dealt, *[others] * with_text)
     by_batch = dealt.groupBy("batch")
 
     told = by_batch.applyInArrow(
@@ -313,8 +317,12 @@ def remove_repeated_passages(
         lambda table: _reply_owners(table, params.length), "batch long, hashes binary, starts binary, stops binary, lows binary"
     )
     columns = [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]
-    schema = pa.schema(columns + [("text", pa.string())] * with_text)
-    return by_batch.cogroup(owners.groupBy("batch")).applyInArrow(
-        lambda table, replies: pa.Table.from_pylist(list(_remove(table, replies, params, with_text)), schema),
-        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", text string" * with_text,
-    )
+    returned = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    if with_text:
+        returned = returned.add("text", "string").add(dealt.schema["others"])
+
+    def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
+        more = [("text", pa.string()), ("others", table.schema.field("others").type)] if with_text else []
+        return pa.Table.from_pylist(list(_remove(table, replies, params, with_text)), pa.schema(columns + more))
+
+    return by_batch.cogroup(owners.groupBy("batch")).applyInArrow(remove, returned)

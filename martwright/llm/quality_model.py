@@ -88,6 +88,12 @@ def fit_quality(documents: DataFrame, labels: DataFrame, params: QualityParams =
     return fit_in_one_task(sample, lambda texts, marks: fit_weights(texts, marks, params))
 
 
+def _scores(texts: pa.Array, weights: np.ndarray, bits: int) -> np.ndarray:
+    slots, first = feature_slots(texts, bits)
+    sums = np.diff(np.append(0.0, np.cumsum(weights[slots], dtype=np.float64))[first])
+    return logistic(sums / np.sqrt(np.maximum(1, np.diff(first))) + weights[-1])
+
+
 def score_quality(documents: DataFrame, model: bytes, params: QualityParams = QualityParams()) -> DataFrame:
     """One row per document: doc_id, score (0 to 1) and predicted (1 from ``params.threshold`` on)."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -97,12 +103,22 @@ def score_quality(documents: DataFrame, model: bytes, params: QualityParams = Qu
         weights = np.frombuffer(shared.value, np.float32)
         for batch in batches:
             for low, high in text_blocks(batch["text"]):
-                slots, first = feature_slots(batch["text"][low:high], params.bits)
-                sums = np.diff(np.append(0.0, np.cumsum(weights[slots], dtype=np.float64))[first])
-                margins = sums / np.sqrt(np.maximum(1, np.diff(first))) + weights[-1]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][low:high], pa.array(logistic(margins))], ["doc_id", "score"]
-                )
+                scores = _scores(batch["text"][low:high], weights, params.bits)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][low:high], pa.array(scores)], ["doc_id", "score"])
 
     scored = documents.select("doc_id", "text").mapInArrow(score, f"doc_id {kind.simpleString()}, score double")
     return scored.withColumn("predicted", (F.col("score") >= params.threshold).cast("int"))
+
+
+def keep_good(documents: DataFrame, model: bytes, params: QualityParams = QualityParams()) -> DataFrame:
+    """The rows of ``documents`` that score at least ``params.threshold``, whole and with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = np.frombuffer(shared.value, np.float32)
+        for batch in batches:
+            for low, high in text_blocks(batch["text"]):
+                good = _scores(batch["text"][low:high], weights, params.bits) >= params.threshold
+                yield batch.slice(low, high - low).filter(pa.array(good))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -305,7 +305,10 @@ def _links(pairs: DataFrame, features: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs_apart(members: DataFrame, percent: int, shards: int) -> DataFrame:
-    """Pairs of one bucket but different labels that the sketches do not rule out."""
+    """Pairs of one bucket but different labels that the sketches do not rule out.
+
+    Near copies share many buckets. Buckets with one least node meet in one task, which so gives most pairs only once.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("bucket")
@@ -327,7 +330,7 @@ def _pairs_apart(members: DataFrame, percent: int, shards: int) -> DataFrame:
         pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
         return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
-    shard = F.pmod("bucket", F.lit(shards)).alias("shard")
+    shard = F.pmod(F.xxhash64("least"), F.lit(shards)).alias("shard")
     return members.select(shard, "*").groupBy("shard").applyInArrow(run, "a long, b long").distinct()
 
 
@@ -365,8 +368,8 @@ def similar_texts(documents: DataFrame, folder: str, params: JoinParams = JoinPa
 
     labelled = weights.select("node").join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
     told = members.join(labelled, "node")
-    mixed = told.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    open_members = told.join(mixed.select("bucket"), "bucket", "left_semi").join(features.select("node", "size", "sketch"), "node")
+    mixed = told.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("node").alias("least"))
+    open_members = told.join(mixed.where("low < high").select("bucket", "least"), "bucket").join(features.select("node", "size", "sketch"), "node")
     other_links = links(stored(_pairs_apart(open_members, params.percent, shards), "pairs"), "links")
     components = connected_components(first_links.union(other_links), f"{folder}/components")
 

@@ -8,6 +8,7 @@ splitting bytes and splitting characters give the same words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -73,15 +74,19 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-_POWERS = _powers(_BASE, 0)
-_INVERSES = _powers(1, 0)
+@lru_cache(maxsize=1)
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _new_powers(BLOCK_BYTES + (1 << 16))
 
 
-def _power_tables(count: int) -> tuple[np.ndarray, np.ndarray]:
-    global _POWERS, _INVERSES
-    if len(_POWERS) < count:
-        _POWERS, _INVERSES = _powers(_BASE, count), _powers(pow(_BASE, -1, 2**64), count)
-    return _POWERS, _INVERSES
+def _new_powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_BASE, count), _powers(pow(_BASE, -1, 2**64), count)
+
+
+def _power_tables(count: int = BLOCK_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse. Those of a block are kept; longer ones only serve a very long line or word."""
+    kept = _kept_powers()
+    return kept if count <= len(kept[0]) else _new_powers(count)
 
 
 def begin_of_runs(kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -108,9 +113,16 @@ def hash_pieces(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.
 
 def hash_ranges(data: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """A hash of the bytes of each range, whatever they are; ranges may overlap."""
-    powers, inverses = _power_tables(len(data) + 1)
-    sums = np.append(np.uint64(0), np.cumsum(_ALL_VALUES[data] * powers[: len(data)]))
-    return mix((sums[high] - sums[low]) * inverses[low] + (high - low).astype(np.uint64))
+    powers, inverses = _power_tables()
+    blocks = len(data) // BLOCK_BYTES + 1
+    block_powers = _powers(pow(_BASE, BLOCK_BYTES, 2**64), blocks)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    for block in range(blocks):  # sums are carried on, so that tables of one block are enough
+        begin = block * BLOCK_BYTES
+        part = data[begin : begin + BLOCK_BYTES]
+        sums[begin + 1 : begin + 1 + len(part)] = np.cumsum(_ALL_VALUES[part] * powers[: len(part)]) * block_powers[block] + sums[begin]
+    back = inverses[low % BLOCK_BYTES] * _powers(pow(_BASE, -BLOCK_BYTES, 2**64), blocks)[low // BLOCK_BYTES]
+    return mix((sums[high] - sums[low]) * back + (high - low).astype(np.uint64))
 
 
 def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
