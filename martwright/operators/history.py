@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions import calendar_day, scd_id
-from martwright.operators.trips import clean_trips
+from martwright.operators.trips import clean_trips, is_valid_trip
 from martwright.sources.schemas import TRIP_COLUMNS
 
 INCREMENTAL_COLUMNS = ["trip_id", "pickup_datetime", "trip_distance", "fare_amount", "tip_percentage", "loaded_at"]
@@ -108,6 +108,16 @@ def _open_version(rows: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_changes(source: DataFrame, history: DataFrame, key: str = "trip_id") -> DataFrame:
+    """The source rows that open a new version: loaded after their key's open version, or of a key not seen yet."""
+    # Every key of the history has exactly one open version, so the open versions also tell which keys are known.
+    open_now = history.where(F.col("valid_to").isNull()).select(
+        key, F.col("updated_at").alias("_open_at"), F.lit(True).alias("_seen")
+    )
+    newer = F.col("_seen").isNull() | (F.col("loaded_at") > F.col("_open_at"))
+    return source.join(open_now, key, "left").where(newer).select(*TRIP_COLUMNS)
+
+
 def snapshot_history(source: DataFrame, history: DataFrame | None = None, key: str = "trip_id") -> DataFrame:
     """Type-2 history of ``source`` by ``key``, versioned by ``loaded_at``.
 
@@ -118,14 +128,7 @@ def snapshot_history(source: DataFrame, history: DataFrame | None = None, key: s
     """
     if history is None:
         return _open_version(source)
-    # Every key of the history has exactly one open version, so the open versions also tell which keys are known.
-    open_now = history.where(F.col("valid_to").isNull()).select(
-        key, F.col("updated_at").alias("_open_at"), F.lit(True).alias("_seen")
-    )
-    candidates = source.join(open_now, key, "left")
-    opened = candidates.where(
-        F.col("_seen").isNull() | (F.col("loaded_at") > F.col("_open_at"))
-    ).select(*TRIP_COLUMNS)
+    opened = snapshot_changes(source, history, key)
     closing = opened.where(F.col("loaded_at").isNotNull()).select(key, F.col("loaded_at").alias("_close_at"))
     closed = history.join(closing, key, "left").select(
         *[
@@ -249,6 +252,22 @@ def replay_incremental_by_day(trips: DataFrame, corrections: DataFrame) -> DataF
     return upsert(first.withColumn("run_day", F.lit(None).cast("date")), last, "trip_id")
 
 
+def mark_incremental(versions: DataFrame, first_load: DataFrame) -> DataFrame:
+    """Add ``in_fact``: whether the incremental fact of a daily schedule holds this version of ``replay_snapshot_by_day``.
+
+    A later day's versions are always newer than those of the days before, so a
+    run only misses versions that are not newer than the first run's newest row:
+    ``first_load`` (newest, one row). Of the valid versions left, the last one counts.
+    The window has the partitioning of the replay's own, so nothing is shuffled again.
+    """
+    seen = F.col("run_day").isNull() | F.col("newest").isNull() | (F.col("loaded_at") > F.col("newest"))
+    counts = F.coalesce(is_valid_trip() & seen, F.lit(False))
+    place = F.struct(F.col("run_day").isNotNull(), F.coalesce("run_day", F.lit("1970-01-01").cast("date")))
+    last = F.max(F.when(counts, place)).over(Window.partitionBy("trip_id"))
+    marked = versions.crossJoin(F.broadcast(first_load)).withColumn("in_fact", counts & (place == last))
+    return marked.select(*versions.columns, F.coalesce("in_fact", F.lit(False)).alias("in_fact"))
+
+
 def full_refresh_gap(incremental: DataFrame, refreshed: DataFrame, key: str = "trip_id") -> DataFrame:
     """Keys where an incremental table differs from a full refresh: ``missing``, ``extra`` or ``stale``."""
     cols = [c for c in refreshed.columns if c != key]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions import duration_hours, tip_percentage
@@ -12,20 +12,24 @@ from martwright.sources.schemas import TRIP_COLUMNS
 CLEAN_COLUMNS = TRIP_COLUMNS[:-1] + ["tip_percentage", "loaded_at"]
 
 
-def valid_trips(trips: DataFrame, min_distance: float = 0, min_fare: float = 0) -> DataFrame:
-    """Trips with at least one passenger, distance above ``min_distance`` and fare above ``min_fare``.
+def is_valid_trip(min_distance: float = 0, min_fare: float = 0) -> Column:
+    """Whether a trip has at least one passenger and its distance and fare are above the floors.
 
-    All comparisons are strict and a NULL in any tested column drops the row.
-    The literals compare against the stored decimal columns directly, so the
-    predicates are pushed into the Parquet scan.
+    The literals compare against the stored decimal columns directly, so as a
+    filter the predicates are pushed into the Parquet scan.
     """
-    return trips.where(
+    return (
         (F.col("passenger_count") > 0)
         & (F.col("trip_distance") > F.lit(min_distance))
         & (F.col("fare_amount") > F.lit(min_fare))
     )
 
 
+def valid_trips(trips: DataFrame, min_distance: float = 0, min_fare: float = 0) -> DataFrame:
+    """The trips that ``is_valid_trip`` accepts; a NULL in any tested column drops the row."""
+    return trips.where(is_valid_trip(min_distance, min_fare))
+
+
 def _with_tip_percentage(trips: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     return trips.select(
         *TRIP_COLUMNS[:-1],

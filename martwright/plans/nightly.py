@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from martwright.operators import history, quality
 from martwright.plans import order_marts, quality_report, trip_load, trip_marts
 from martwright.sources import versions
+from martwright.sources.buckets import BucketedTable
 from martwright.sources.sinks import publish_table
 
 SUMMARY_SCHEMA = "step string, object_name string, kind string, row_count bigint, status string"
@@ -63,11 +64,8 @@ def nightly_run(
     order_report = order_marts.refresh_order_marts(spark, orders, f"{location}/order_marts")
     rows += [("order_marts", r.object_name, r.kind, r.row_count, "COMPLETE") for r in order_report.collect()]
 
-    past_at = versions.current_version(spark, f"{location}/history")
-    past = spark.read.parquet(past_at) if past_at else None
-    history_at = versions.next_version(spark, f"{location}/history")
-    history.snapshot_history(current, past).write.mode("errorifexists").parquet(history_at)
-    rows.append(("history", "trip_history", "table", spark.read.parquet(history_at).count(), "COMPLETE"))
+    past = trip_marts.update_history(current, BucketedTable(f"{location}/history", "trip_id"))
+    rows.append(("history", "trip_history", "table", past.count(), "COMPLETE"))
 
     tests = publish_table(quality_report.quality_report(current, orders), f"{location}/quality_report")
     rows += [("tests", r.test_name, "test", r.failures, r.status) for r in tests.collect()]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators import dimensions, facts, history, trip_marts, trips
 from martwright.sources import versions
+from martwright.sources.buckets import BucketedTable
 from martwright.sources.sinks import publish_table, publish_view
 
 REPORT_SCHEMA = "object_name string, kind string, row_count bigint"
@@ -43,6 +44,24 @@ def update_incremental(spark: SparkSession, source: DataFrame, location: str) ->
     return spark.read.parquet(out)
 
 
+def update_history(source: DataFrame, table: BucketedTable) -> DataFrame:
+    """Create the trip history in ``table`` or apply one more snapshot run over ``source`` to it.
+
+    Only the keys and times of the stored versions are read to find what
+    changed. Then the buckets that hold a changed trip are rewritten; a rerun
+    over an unchanged source writes nothing.
+    """
+    spark = source.sparkSession
+    if not table.exists(spark):
+        table.replace(history.snapshot_history(source))
+        return table.read(spark)
+    changes = history.snapshot_changes(source, table.read(spark))
+    stored = versions.next_version(spark, f"{table.location}/changes")
+    changes.write.parquet(stored)
+    table.update(spark.read.schema(changes.schema).parquet(stored), lambda past, new: history.snapshot_history(new, past))
+    return table.read(spark)
+
+
 def refresh_trip_marts(spark: SparkSession, trip_rows: DataFrame, zones: DataFrame, location: str) -> DataFrame:
     """Publish the trip marts under ``location`` and report each object with its row count.
 

@@ -20,7 +20,7 @@ from martwright.plans import order_marts as order_mart_job
 from martwright.plans import quality_report as quality_job
 from martwright.plans import trip_load
 from martwright.plans import trip_marts as trip_mart_job
-from martwright.sources import versions
+from martwright.sources.buckets import BucketedTable
 from martwright.sources.sinks import publish_table, publish_view
 from martwright.sources.tables import read_table
 from martwright.sources.workspace import fresh_location
@@ -332,13 +332,10 @@ def incremental_replay_by_correction_day(spark: SparkSession, data_dir: str) ->
 
 
 def trip_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    location = fresh_location(spark, "trip_history")
-    first_at = versions.next_version(spark, location)
-    history.snapshot_history(_trips(spark, data_dir)).write.parquet(first_at)
-    second_at = versions.next_version(spark, location)
-    second = history.snapshot_history(_run2_source(spark, data_dir), spark.read.parquet(first_at))
-    second.write.parquet(second_at)
-    return spark.read.parquet(second_at).select(*history.HISTORY_COLUMNS)
+    stored = BucketedTable(fresh_location(spark, "trip_history"), "trip_id")
+    trip_mart_job.update_history(_trips(spark, data_dir), stored)
+    trip_mart_job.update_history(history.newest_version(_corrections(spark, data_dir)), stored)
+    return stored.read(spark).select(*history.HISTORY_COLUMNS)
 
 
 def snapshot_replay_by_correction_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,3 +54,9 @@ def current_versions(spark: SparkSession, location: str) -> list[str]:
     fs, path, _ = _fs(spark, location)
     tables = [s.getPath().toString() for s in fs.listStatus(path) if s.isDirectory()] if fs.exists(path) else []
     return [current for table in sorted(tables) if (current := current_version(spark, table))]
+
+
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """Names of the folders in ``location``."""
+    fs, path, _ = _fs(spark, location)
+    return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())

@@ -1,51 +1,71 @@
-"""The incremental trip fact and the trip history fed by the correction stream.
+"""The trip history and the incremental trip fact, kept current by the correction stream.
 
-Each micro-batch stores all its corrections as they came, and nothing is
-rewritten.  The current tables are the day-by-day replays of the stored
-corrections over the stored trips, so they depend neither on how the stream
-was cut into batches nor on where it stopped.  A batch counts once its write
-is complete; one that stopped half-way is written again to a new folder.
+Both are one stored table: every version of every trip, with a mark on those that
+the incremental fact holds. It lies in buckets of trips, and each micro-batch
+rewrites only those that it corrects. A trip's versions are worked out from those
+stored and the new corrections together: one per day, the last of that day. So
+the table is the same however the stream was cut into batches, and a batch that
+is run again after a stop changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators import history
-from martwright.sources import versions
+from martwright.operators.trips import clean_trips
+from martwright.sources.buckets import BucketedTable
 from martwright.sources.schemas import TRIP_COLUMNS, TRIP_SCHEMA
+from martwright.sources.versions import current_version, next_version
 
 
-def store_corrections(batch: DataFrame, location: str, batch_id: int) -> None:
-    """Store a batch's corrections under ``location``, once however often the batch is repeated."""
-    spark, target = batch.sparkSession, f"{location.rstrip('/')}/batch-{batch_id}"
-    if versions.current_version(spark, target) is None:
-        batch.select(*TRIP_COLUMNS).write.parquet(versions.next_version(spark, target))
+def _versions(location: str) -> BucketedTable:
+    return BucketedTable(f"{location.rstrip('/')}/history", "trip_id")
 
 
-def stored_corrections(spark: SparkSession, location: str) -> DataFrame:
-    """The corrections of all completely stored batches."""
-    folders = versions.current_versions(spark, location)
-    return spark.read.schema(TRIP_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], TRIP_SCHEMA)
+def _versioned(spark: SparkSession, trips: DataFrame, corrections: DataFrame, location: str) -> DataFrame:
+    first_load = spark.read.schema("newest timestamp_ntz").parquet(current_version(spark, f"{location}/first_load"))
+    return history.mark_incremental(history.replay_snapshot_by_day(trips, corrections), first_load)
+
+
+def start_history(trips: DataFrame, location: str) -> None:
+    """Store the table as a first run over ``trips`` leaves it, unless it is there already."""
+    spark = trips.sparkSession
+    if not _versions(location).exists(spark):
+        newest = clean_trips(trips).agg(F.max("loaded_at").alias("newest"))
+        newest.write.parquet(next_version(spark, f"{location}/first_load"))
+        _versions(location).replace(_versioned(spark, trips, spark.createDataFrame([], TRIP_SCHEMA), location))
+
+
+def apply_corrections(batch: DataFrame, location: str) -> None:
+    """Bring the table up to date with a batch of corrections."""
+
+    def merge(known: DataFrame, new: DataFrame) -> DataFrame:
+        stored = known.where("run_day is null").select(*TRIP_COLUMNS)
+        corrected = known.where("run_day is not null").select(*TRIP_COLUMNS)
+        return _versioned(batch.sparkSession, stored, corrected.unionByName(new.select(*TRIP_COLUMNS)), location)
+
+    _versions(location).update(batch, merge)
 
 
 def run_corrections(
     correction_stream: DataFrame, location: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Store a correction stream under ``location`` as it arrives."""
+    """Apply a correction stream to the table under ``location`` as it arrives."""
     writer = correction_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: store_corrections(batch, location, batch_id)
+        lambda batch, _: apply_corrections(batch, location)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def incremental_table(spark: SparkSession, base: DataFrame, location: str) -> DataFrame:
-    """The incremental fact of the trips ``base`` after the stored corrections."""
-    return history.replay_incremental_by_day(base, stored_corrections(spark, location))
+def incremental_table(spark: SparkSession, location: str) -> DataFrame:
+    """The incremental fact as of the last batch."""
+    return clean_trips(_versions(location).read(spark).where("in_fact")).select(*history.INCREMENTAL_COLUMNS)
 
 
-def history_table(spark: SparkSession, base: DataFrame, location: str) -> DataFrame:
-    """Every version of every trip of ``base`` and of the stored corrections."""
-    return history.replay_snapshot_by_day(base, stored_corrections(spark, location))
+def history_table(spark: SparkSession, location: str) -> DataFrame:
+    """Every version of every trip as of the last batch."""
+    return _versions(location).read(spark).drop("in_fact")
