@@ -4,6 +4,7 @@ from martwright.functions.keys import scd_id, surrogate_key
 from martwright.functions.money import exact_mean, order_value, rounded_ratio, tip_percentage
 from martwright.functions.timeparts import (
     calendar_day,
+    clock_hour,
     day_of_week,
     duration_hours,
     duration_minutes,
@@ -12,6 +13,7 @@ from martwright.functions.timeparts import (
 
 __all__ = [
     "calendar_day",
+    "clock_hour",
     "day_of_week",
     "duration_hours",
     "duration_minutes",

@@ -37,3 +37,8 @@ def day_of_week(day: "Column | str") -> Column:
 def is_weekend(day: "Column | str") -> Column:
     """True on Saturday and Sunday, false on other days and on a NULL day."""
     return F.coalesce(F.dayofweek(col(day)).isin(1, 7), F.lit(False))
+
+
+def clock_hour(ts: "Column | str") -> Column:
+    """The first moment of a timestamp's clock hour, without a zone."""
+    return F.to_date(col(ts)).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(col(ts)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,16 +24,22 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
+TRIP_AMOUNTS = ["fare_amount", "tip_amount", "total_amount"]
+
+
+def any_negative(columns: list[str]) -> Column:
+    """Whether any of ``columns`` is below zero (zero and NULL pass)."""
+    return reduce(lambda a, b: a | b, [F.coalesce(F.col(c) < 0, F.lit(False)) for c in columns])
+
+
 def check_non_negative(df: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
-    """Rows where any of ``columns`` is below zero (zero and NULL pass), projected to ``keep``."""
-    below = reduce(lambda a, b: a | b, [F.coalesce(F.col(c) < 0, F.lit(False)) for c in columns])
-    return df.where(below).select(*keep)
+    """Rows where any of ``columns`` is below zero, projected to ``keep``."""
+    return df.where(any_negative(columns)).select(*keep)
 
 
 def negative_trip_amounts(clean: DataFrame) -> DataFrame:
     """Clean trips with a negative fare, tip or total."""
-    amounts = ["fare_amount", "tip_amount", "total_amount"]
-    return check_non_negative(clean, amounts, ["trip_id", *amounts])
+    return check_non_negative(clean, TRIP_AMOUNTS, ["trip_id", *TRIP_AMOUNTS])
 
 
 def negative_payments(fact: DataFrame) -> DataFrame:
@@ -74,12 +80,21 @@ def check_row_count(df: DataFrame, min_rows: int = 100) -> DataFrame:
 
 
 def diff_expected(actual: DataFrame, expected: DataFrame) -> DataFrame:
-    """Table diff on the columns ``expected`` has: missing and unexpected rows, with multiplicity."""
+    """Combinations of values that ``actual`` holds more or less often than ``expected``, with both counts.
+
+    Compares the columns that ``expected`` has, NULL being equal to NULL. Both
+    tables are counted in one aggregation, so rows that repeat very often are
+    summed up before the only shuffle.
+    """
     cols = expected.columns
-    a = actual.select(*cols)
-    missing = expected.exceptAll(a).withColumn("diff", F.lit("missing"))
-    unexpected = a.exceptAll(expected).withColumn("diff", F.lit("unexpected"))
-    return missing.unionByName(unexpected)
+    sides = [
+        df.select(*cols, F.lit(mark).alias("_expected"), F.lit(1 - mark).alias("_actual")) for mark, df in ((1, expected), (0, actual))
+    ]
+    counts = sides[0].unionByName(sides[1]).groupBy(*cols).agg(
+        F.sum("_expected").alias("expected_rows"), F.sum("_actual").alias("actual_rows")
+    )
+    issue = F.when(F.col("actual_rows") < F.col("expected_rows"), "missing").otherwise("unexpected")
+    return counts.where("actual_rows != expected_rows").select(*cols, issue.alias("issue"), "expected_rows", "actual_rows")
 
 
 def check_foreign_key(fact: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
@@ -140,26 +155,29 @@ def order_fact_orphan_keys(fact: DataFrame, customers: DataFrame, products: Data
     return reduce(DataFrame.unionByName, parts)
 
 
-def quality_summary(results: list[tuple[str, DataFrame]]) -> DataFrame:
-    """One row per named check: its failure count and ``pass`` or ``fail``.
+def count_failures(df: DataFrame, tests: dict[str, Column]) -> DataFrame:
+    """Rows (test_name, failures) of many row tests from one aggregate; a row fails where the test's condition holds."""
+    counts = df.agg(*[F.count_if(condition).alias(f"_{i}") for i, condition in enumerate(tests.values())])
+    entries = [F.struct(F.lit(name).alias("test_name"), F.col(f"_{i}").alias("failures")) for i, name in enumerate(tests)]
+    return counts.select(F.inline(F.array(*entries)))
 
-    Each entry pairs a test name with a one-row DataFrame holding ``failures``.
-    """
-    parts = [r.select(F.lit(name).alias("test_name"), F.col("failures").cast("long")) for name, r in results]
-    report = reduce(DataFrame.unionByName, parts)
-    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
-
-
-def count_unique_failures(df: DataFrame, column: str) -> DataFrame:
-    """Failure count of the uniqueness test: distinct non-NULL values seen more than once."""
-    return check_unique(df, column).agg(F.count(F.lit(1)).alias("failures"))
 
-
-def count_null_failures(df: DataFrame, column: str) -> DataFrame:
-    """Failure count of the not-NULL test."""
-    return df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
+def count_key_failures(df: DataFrame, column: str, unique: str, not_null: str) -> DataFrame:
+    """Rows (test_name, failures) of a key's two tests: values seen more than once, and rows without a value."""
+    seen = df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    missing = F.col(column).isNull()
+    totals = seen.agg(
+        F.count_if(~missing & (F.col("_rows") > 1)).alias("_repeated"),
+        F.coalesce(F.sum(F.when(missing, F.col("_rows"))), F.lit(0)).alias("_missing"),
+    )
+    entries = [
+        F.struct(F.lit(name).alias("test_name"), F.col(count).alias("failures"))
+        for name, count in ((unique, "_repeated"), (not_null, "_missing"))
+    ]
+    return totals.select(F.inline(F.array(*entries)))
 
 
-def count_rows(df: DataFrame) -> DataFrame:
-    """Failure count of a custom test: its output rows."""
-    return df.agg(F.count(F.lit(1)).alias("failures"))
+def quality_summary(results: list[DataFrame]) -> DataFrame:
+    """All results (test_name, failures) with ``pass`` or ``fail`` as their status."""
+    report = reduce(DataFrame.unionByName, results).withColumn("failures", F.col("failures").cast("long"))
+    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions import calendar_day, day_of_week, duration_minutes, exact_mean, is_weekend, rounded_ratio
+from martwright.functions import calendar_day, clock_hour, day_of_week, duration_minutes, exact_mean, is_weekend, rounded_ratio
 from martwright.functions.money import PERCENT_TYPE
 
 
@@ -162,3 +162,29 @@ def refund_trips_by_day(trips: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("fare_amount") < 0, F.col("fare_amount"))).alias("refunded_fare"),
         )
     )
+
+
+def trips_in_progress(clean: DataFrame) -> DataFrame:
+    """Per clock hour in which a trip starts: its pickups, the most trips under way at one of them, and when that was first.
+
+    A trip is under way from its pickup until just before its drop-off. Starts and
+    ends are first summed up per moment and hour. The running total over all hours
+    has one row per hour of the calendar; only moments of one hour are then put in order.
+    """
+    rides = clean.where(F.col("dropoff_datetime") > F.col("pickup_datetime"))
+    events = F.array(
+        F.struct(F.col("pickup_datetime").alias("moment"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(F.col("dropoff_datetime").alias("moment"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
+    )
+    moments = rides.select(F.inline(events)).groupBy("moment").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    moments = moments.withColumn("hour_start", clock_hour("moment"))
+    change = F.sum(F.col("starts") - F.col("ends"))
+    hours = moments.groupBy("hour_start").agg(change.alias("change"))
+    earlier = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("hour_start", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    in_hour = Window.partitionBy("hour_start").orderBy("moment").rowsBetween(Window.unboundedPreceding, 0)
+    running = moments.withColumn("since", change.over(in_hour)).join(F.broadcast(hours), "hour_start").where("starts > 0")
+    highest = F.min(F.struct((-F.col("before") - F.col("since")).alias("trips"), "moment")).alias("peak")
+    return running.groupBy("hour_start").agg(F.sum("starts").alias("pickups"), highest).select(
+        "hour_start", "pickups", (-F.col("peak.trips")).alias("peak_trips"), F.col("peak.moment").alias("peak_at")
+    )

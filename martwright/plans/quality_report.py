@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.operators import history, quality, trip_marts, trips
 from martwright.plans.order_marts import build_order_marts
@@ -11,32 +12,29 @@ from martwright.plans.order_marts import build_order_marts
 def quality_report(trip_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
     """One row per declared test with its failure count and ``pass``/``fail`` status.
 
-    All tests are branches of one plan, so a failing test never stops the
-    others and Spark can share scans between them.
+    All row tests of a table are one aggregate over it, and so are the two tests of
+    a key. They are branches of one plan, so a failing test never stops the others.
     """
     clean = trips.clean_trips(trip_rows)
     daily = trip_marts.daily_revenue(clean)
     long_daily = trip_marts.long_trip_revenue(trips.long_trips(clean))
-    incremental = history.incremental_trips(trip_rows)
     star = build_order_marts(order_rows)
-    delivered, fact = star["delivered_orders"], star["order_fact"]
-    tests = [
-        ("unique:clean_trips.trip_id", quality.count_unique_failures(clean, "trip_id")),
-        ("not_null:clean_trips.trip_id", quality.count_null_failures(clean, "trip_id")),
-        ("not_null:clean_trips.passenger_count", quality.count_null_failures(clean, "passenger_count")),
-        ("not_null:clean_trips.trip_distance", quality.count_null_failures(clean, "trip_distance")),
-        ("not_null:clean_trips.fare_amount", quality.count_null_failures(clean, "fare_amount")),
-        ("not_null:delivered_orders.payment_value", quality.count_null_failures(delivered, "payment_value")),
-        ("not_null:delivered_orders.price", quality.count_null_failures(delivered, "price")),
-        ("unique:daily_revenue.pickup_date", quality.count_unique_failures(daily, "pickup_date")),
-        ("not_null:daily_revenue.pickup_date", quality.count_null_failures(daily, "pickup_date")),
-        ("unique:incremental_trips.trip_id", quality.count_unique_failures(incremental, "trip_id")),
-        ("not_null:incremental_trips.trip_id", quality.count_null_failures(incremental, "trip_id")),
-        ("unique:long_trip_revenue.pickup_date", quality.count_unique_failures(long_daily, "pickup_date")),
-        ("not_null:long_trip_revenue.pickup_date", quality.count_null_failures(long_daily, "pickup_date")),
-        ("unique:order_fact.order_id", quality.count_unique_failures(fact, "order_id")),
-        ("not_null:order_fact.order_id", quality.count_null_failures(fact, "order_id")),
-        ("negative_trip_amounts", quality.count_rows(quality.negative_trip_amounts(clean))),
-        ("negative_payments", quality.count_rows(quality.negative_payments(fact))),
+    keys = {
+        "clean_trips.trip_id": clean,
+        "daily_revenue.pickup_date": daily,
+        "incremental_trips.trip_id": history.incremental_trips(trip_rows),
+        "long_trip_revenue.pickup_date": long_daily,
+        "order_fact.order_id": star["order_fact"],
+    }
+    results = [
+        quality.count_key_failures(df, name.split(".")[1], f"unique:{name}", f"not_null:{name}") for name, df in keys.items()
     ]
-    return quality.quality_summary(tests)
+    trip_tests = {f"not_null:clean_trips.{c}": F.col(c).isNull() for c in ("passenger_count", "trip_distance", "fare_amount")}
+    trip_tests["negative_trip_amounts"] = quality.any_negative(quality.TRIP_AMOUNTS)
+    order_tests = {f"not_null:delivered_orders.{c}": F.col(c).isNull() for c in ("payment_value", "price")}
+    results += [
+        quality.count_failures(clean, trip_tests),
+        quality.count_failures(star["delivered_orders"], order_tests),
+        quality.count_failures(star["order_fact"], {"negative_payments": quality.any_negative(["payment_value"])}),
+    ]
+    return quality.quality_summary(results)

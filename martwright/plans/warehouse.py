@@ -270,6 +270,17 @@ def dimension_fanout_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dimension_fanout_keys(dimensions.customer_dim(d), dimensions.product_dim(d))
 
 
+def order_fact_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the published order fact and the delivered item rows differ: what ambiguous dimension keys add."""
+    delivered, *_, fact = _order_star(spark, data_dir)
+    columns = [c for c in facts.ORDER_FACT_COLUMNS if c != "date_id"]
+    return quality.diff_expected(_table(spark, fact, "order_fact"), delivered.select(*columns))
+
+
+def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_marts.trips_in_progress(_clean(spark, data_dir))
+
+
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.customer_retention(_delivered(spark, data_dir))
 

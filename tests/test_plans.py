@@ -61,7 +61,15 @@ def test_row_count_gate_and_table_diff(spark):
     assert quality.check_row_count(df.limit(99)).first().passes is False
     assert quality.check_row_count(df).first().passes is True
     diff = quality.diff_expected(df.where("id < 3"), df.where("id in (1, 2, 5)"))
-    assert sorted((r.id, r.diff) for r in diff.collect()) == [(0, "unexpected"), (5, "missing")]
+    assert sorted(tuple(r) for r in diff.collect()) == [(0, "unexpected", 0, 1), (5, "missing", 1, 0)]
+
+
+def test_table_diff_counts_repeated_rows_and_nulls(spark):
+    expected = spark.createDataFrame([(1, None), (1, None), (2, "a"), (3, "b")], "k int, v string")
+    actual = spark.createDataFrame([("x", None, 1), ("x", "a", 2), ("x", "a", 2), ("y", "a", 2), ("x", "b", 3)], "more string, v string, k int")
+    diff = quality.diff_expected(actual, expected)
+    assert sorted(tuple(r) for r in diff.collect()) == [(1, None, "missing", 2, 1), (2, "a", "unexpected", 1, 3)]
+    assert quality.diff_expected(expected, expected).isEmpty()
 
 
 def test_column_null_counts(spark):

@@ -106,3 +106,20 @@ def test_duration_mismatch_and_load_lag(spark):
     lag = {r.load_date: r for r in trip_marts.load_lag_profile(df).collect()}
     assert lag[date(2024, 1, 9)].max_lag_days == 3
     assert lag[None].rows == 2 and lag[None].max_lag_days is None
+
+
+def test_trips_in_progress_counts_trips_from_earlier_hours(spark):
+    def ride(start, end):
+        return (T(2024, 1, 1, *start), T(2024, 1, 1, *end) if end else None)
+
+    rides = [
+        ride((7, 30), (9, 10)), ride((8, 0), (8, 20)), ride((8, 20), (8, 40)), ride((8, 20), (8, 30)), ride((8, 35), (8, 36)),
+        ride((9, 10), (9, 20)), ride((10, 0), (10, 0)), ride((10, 5), None), ride((11, 0), (10, 0)),
+    ]
+    table = spark.createDataFrame(rides, "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz")
+    found = [tuple(r) for r in trip_marts.trips_in_progress(table).orderBy("hour_start").collect()]
+    assert found == [
+        (T(2024, 1, 1, 7), 1, 1, T(2024, 1, 1, 7, 30)),
+        (T(2024, 1, 1, 8), 4, 3, T(2024, 1, 1, 8, 20)),  # the trip that ends at 8:20 is gone, that from 7:30 still under way
+        (T(2024, 1, 1, 9), 1, 1, T(2024, 1, 1, 9, 10)),
+    ]
