@@ -29,6 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.llm.memory import release_memory
 from martwright.llm.words import hash_ranges, mix, text_blocks, text_bytes
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -48,7 +49,7 @@ class PhraseParams:
     longest: int = 5
     top: int = 2000
     shards: int = 24
-    shard_bytes: int = 24 << 20
+    shard_bytes: int = 16 << 20
     filter_bits: int = 1 << 26
 
 
@@ -60,17 +61,21 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tup
             part = batch.slice(low, high - low)
             more = pc.sum(pc.binary_length(part["text"])).as_py() or 0
             if parts and size + more > shard_bytes:
-                yield _joined(parts, size)
-                parts, size = [], 0
+                yield *_joined(parts), size
+                release_memory()
+                size = 0
             parts.append(part)
             size += more
     if parts:
-        yield _joined(parts, size)
+        yield *_joined(parts), size
+    release_memory()
 
 
-def _joined(parts: list[pa.RecordBatch], size: int) -> tuple[pa.Array, pa.Array, int]:
+def _joined(parts: list[pa.RecordBatch]) -> tuple[pa.Array, pa.Array]:
+    """Languages and texts of all parts in one piece each. Empties the list, so that the batches behind it can go."""
     whole = pa.Table.from_batches(parts)
-    return whole["lang"].combine_chunks(), whole["text"].cast(pa.large_string()).combine_chunks(), size
+    parts.clear()
+    return whole["lang"].combine_chunks(), whole["text"].combine_chunks()
 
 
 class Words(NamedTuple):

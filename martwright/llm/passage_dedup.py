@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.llm.memory import release_memory
 from martwright.llm.suffix_array import common_prefixes, sort_suffixes
 from martwright.llm.words import hash_ranges, mix, text_bytes
 
@@ -115,6 +116,7 @@ def _ids(column: pa.ChunkedArray) -> np.ndarray:
 
 def _batch(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, Passages, np.ndarray]:
     """Bytes and offsets of a batch, its passages, and the row that each is in."""
+    release_memory()
     data, offsets = text_bytes(pa.concat_arrays(table["text"].cast(pa.large_string()).chunks))
     passages = find_passages(data, offsets, length)
     return data, offsets, passages, np.searchsorted(offsets, passages.low, "right") - 1
@@ -203,6 +205,7 @@ def smallest_owners(text: np.ndarray, sizes: np.ndarray, owners: np.ndarray, len
 
 def _reply_owners(table: pa.Table, length: int) -> pa.Table:
     """Per batch, runs of string starts (of a passage, from, to) that have a smaller owner outside."""
+    release_memory()
     texts, sizes = _join(table["text"], "u1"), _join(table["sizes"], "<u4").astype(np.int64)
     hashes, lows = _join(table["hashes"], "<u8"), _join(table["lows"], "<i8")
     begins = np.cumsum(sizes) - sizes
@@ -253,7 +256,7 @@ def _expand(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _remove(table: pa.Table, replies: pa.Table, params: PassageParams, with_text: bool) -> Iterator[dict]:
     data, offsets, passages, rows = _batch(table, params.length)
     ids = _ids(table["doc_id"])
-    edges = np.zeros(len(data) + 1, np.int64)
+    edges = np.zeros(len(data) + 1, np.int32)
 
     def cover(first: np.ndarray, last: np.ndarray) -> None:
         np.add.at(edges, first, 1)
@@ -275,7 +278,7 @@ def _remove(table: pa.Table, replies: pa.Table, params: PassageParams, with_text
         smaller = lows[run] < ids[rows[own]]
         own, run = own[smaller], run[smaller]
         cover(passages.low[own] + starts[run], passages.low[own] + stops[run] - 1)
-    gone = np.cumsum(edges[:-1]) > 0
+    gone = np.cumsum(edges[:-1], out=edges[:-1]) > 0
     for i in range(len(ids)):
         own, lost = data[offsets[i] : offsets[i + 1]], gone[offsets[i] : offsets[i + 1]]
         kept = own[~lost].tobytes() if lost.any() else own.tobytes()

@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from martwright.llm.memory import release_memory
 from martwright.llm.words import text_blocks, text_bytes
 
-_MOST_WORDS = 700_000  # remembered per Python worker
+_MOST_WORDS = 350_000  # remembered per Python worker
 _MARK = b"\x01"  # between words that are encoded together; words that hold it are encoded alone
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, 0x0A]] = True
@@ -125,6 +126,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, longest: int
                         "ids_crc32": pa.array(sums, pa.int64()),
                     }
                 )
+        release_memory()
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
