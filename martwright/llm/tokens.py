@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from martwright.llm.memory import release_memory
 from martwright.llm.words import text_blocks, text_bytes
 
-_MOST_WORDS = 350_000  # remembered per Python worker
+_MOST_WORDS = 600_000  # remembered per Python worker
 _MARK = b"\x01"  # between words that are encoded together; words that hold it are encoded alone
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, 0x0A]] = True
