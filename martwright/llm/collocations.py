@@ -3,14 +3,19 @@
 Texts are split at punctuation and line ends into pieces, and those into words. The
 corpus is cut into shards. A phrase that is frequent in the whole corpus has its
 share of occurrences in at least one shard, so each shard is mined completely with
-a support lowered to its part of all text. All phrases found so are then counted in
+a support lowered to its part of all text. Phrases found so are then counted in
 every shard, exactly. Longer phrases are only looked for where shorter ones are
-frequent. The phrases found are passed on as a filter of fixed size, which may let a
-few others through; they are counted and fail the real support.
+frequent.
+
+A shard that does not find a phrase holds it less often than its lowered support. So
+the counts of the shards that do find it, plus the most that the others can hold, bound
+its count in the whole corpus; phrases whose bound misses the support are not counted
+again. The others are passed on as a filter of fixed size, which may let a few more
+through; they are counted and fail the real support.
 
 A shard is bounded, so the lowered support reaches one once there are as many shards
-as the support asks for occurrences. From there on every phrase is counted, each
-shard's occurrences summed up before they are shuffled.
+as the support asks for occurrences. From there on the first pass shuffles a number for
+every phrase of a shard, and the bound is the phrase's own count.
 
 Odd rows: null and empty texts have no words. A null language is ``und``. Repeated
 rows and ids count as often as they occur. An empty table gives no phrases. Other
@@ -30,6 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.memory import release_memory
+from martwright.llm.tables import stored_table
 from martwright.llm.words import hash_ranges, mix, text_blocks, text_bytes
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -38,6 +44,7 @@ _KIND = np.full(256, 2, np.uint8)  # 0: ends a piece, 1: blank, 2: part of a wor
 _KIND[[*b".,;:!?\n\x0b\x0c\r"]] = 0
 _KIND[[*b" \t"]] = 1
 _SLICE_BITS = 1 << 15  # of the filter, in one row
+_ALL_SHARDS = -1  # in place of a bit: what all shards together can hold of a phrase they miss
 _RANKED_PARTS = 64  # of a language, ranked apart first
 
 
@@ -159,18 +166,23 @@ def mine(langs: pa.Array, texts: pa.Array, longest: int, keep: Callable[[np.ndar
         places, ids = places[longer], ids[longer]
 
 
-def likely_phrases(documents: DataFrame, total: int, params: PhraseParams) -> np.ndarray:
-    """The filter: a bit for the hash of every phrase that some shard finds frequent."""
+def likely_phrases(documents: DataFrame, total: int, folder: str, params: PhraseParams) -> np.ndarray:
+    """The filter: a bit for the hash of every phrase that can reach the support. Stores sums per bit under ``folder``."""
     shard_bytes = shard_size(total, params)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, texts, size in _shards(batches, shard_bytes):
-            least = max(1, -(-params.support * size // total))
-            for _, _, hashes, _ in mine(langs, texts, params.longest, lambda counts, _: counts >= least):
-                yield pa.RecordBatch.from_arrays([pa.array((hashes % np.uint64(params.filter_bits)).astype(np.int64))], ["bit"])
-
-    bits = documents.mapInArrow(run, "bit long")
-    slices = bits.groupBy(F.floor(F.col("bit") / _SLICE_BITS).alias("slice"))
+            missed = max(1, -(-params.support * size // total)) - 1  # the most that the shard can hold of a phrase it misses
+            yield pa.RecordBatch.from_pydict({"bit": [_ALL_SHARDS], "above": [missed]})
+            for _, _, hashes, counts in mine(langs, texts, params.longest, lambda counts, _: counts > missed):
+                bits = (hashes % np.uint64(params.filter_bits)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(bits), pa.array(counts.astype(np.int64) - missed)], ["bit", "above"])
+
+    sums = documents.mapInArrow(run, "bit long, above long").groupBy("bit").agg(F.sum("above").alias("above"))
+    sums = stored_table(sums, f"{folder}/likely")
+    missed = sums.where(F.col("bit") == _ALL_SHARDS).first()
+    likely = sums.where((F.col("bit") != _ALL_SHARDS) & (F.col("above") >= params.support - (missed["above"] if missed else 0)))
+    slices = likely.groupBy(F.floor(F.col("bit") / _SLICE_BITS).alias("slice"))
     found = slices.agg(F.bitmap_construct_agg(F.col("bit") % _SLICE_BITS).alias("bits")).collect()
     whole = np.zeros((max(1, params.filter_bits // _SLICE_BITS), _SLICE_BITS // 8), np.uint8)
     for row in found:
@@ -183,13 +195,16 @@ def shard_size(total: int, params: PhraseParams) -> int:
     return max(1, min(params.shard_bytes, -(-total // params.shards)))
 
 
-def frequent_phrases(documents: DataFrame, params: PhraseParams = PhraseParams()) -> DataFrame:
-    """All phrases of at most ``longest`` words with the given support: lang, phrase and n; the empty phrase counts all words."""
+def frequent_phrases(documents: DataFrame, folder: str, params: PhraseParams = PhraseParams()) -> DataFrame:
+    """All phrases of at most ``longest`` words with the given support: lang, phrase and n; the empty phrase counts all words.
+
+    The sums of the first pass are stored under ``folder``.
+    """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text").cast("long")).alias("n")).first()["n"] or 1
     texts = texts.coalesce(max(params.shards, -(-total // params.shard_bytes)))
     shard_bytes = shard_size(total, params)
-    shared = documents.sparkSession.sparkContext.broadcast(likely_phrases(texts, total, params))
+    shared = documents.sparkSession.sparkContext.broadcast(likely_phrases(texts, total, folder, params))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def likely(_: np.ndarray, hashes: Callable[[], np.ndarray]) -> np.ndarray:
@@ -213,7 +228,7 @@ def collocations(documents: DataFrame, folder: str, params: PhraseParams = Phras
     down). A phrase is left out if a longer one holds it just as often. The
     frequent phrases are stored under ``folder``.
     """
-    frequent = frequent_phrases(documents, params)
+    frequent = frequent_phrases(documents, folder, params)
     frequent.write.parquet(f"{folder}/phrases")
     stored = documents.sparkSession.read.schema(frequent.schema).parquet(f"{folder}/phrases")
 
