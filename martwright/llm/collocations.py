@@ -50,7 +50,7 @@ _RANKED_PARTS = 64  # of a language, ranked apart first
 
 @dataclass(frozen=True)
 class PhraseParams:
-    """``shards`` is their number as long as none exceeds ``shard_bytes``; ``filter_bits`` is a power of two."""
+    """``shards`` is their number as long as they fit ``shard_bytes``, which one may exceed by half; ``filter_bits`` is a power of two."""
 
     support: int = 100
     longest: int = 5
@@ -61,20 +61,24 @@ class PhraseParams:
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[pa.Array, pa.Array, int]]:
-    """Languages, texts and text bytes of one shard after the other."""
-    parts, size = [], 0
+    """Languages, texts and text bytes of one shard after the other.
+
+    A shard is only split off once half as much again is there. So no small one is
+    left over at the end, which would find every phrase frequent.
+    """
+    parts, sizes = [], []
     for batch in batches:
         for low, high in text_blocks(batch["text"], shard_bytes // 4):
-            part = batch.slice(low, high - low)
-            more = pc.sum(pc.binary_length(part["text"])).as_py() or 0
-            if parts and size + more > shard_bytes:
-                yield *_joined(parts), size
+            parts.append(batch.slice(low, high - low))
+            sizes.append(pc.sum(pc.binary_length(parts[-1]["text"])).as_py() or 0)
+            while len(parts) > 1 and sum(sizes) > shard_bytes * 3 // 2:
+                upto = max(1, int(np.searchsorted(np.cumsum(sizes), shard_bytes, "right")))
+                first, parts = parts[:upto], parts[upto:]
+                size, sizes = sum(sizes[:upto]), sizes[upto:]
+                yield *_joined(first), size
                 release_memory()
-                size = 0
-            parts.append(part)
-            size += more
     if parts:
-        yield *_joined(parts), size
+        yield *_joined(parts), sum(sizes)
     release_memory()
 
 
