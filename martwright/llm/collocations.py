@@ -56,7 +56,7 @@ class PhraseParams:
     longest: int = 5
     top: int = 2000
     shards: int = 24
-    shard_bytes: int = 16 << 20
+    shard_bytes: int = 32 << 20
     filter_bits: int = 1 << 26
 
 
