@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from urllib.parse import unquote
+import csv
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,15 +48,23 @@ def load_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return conform(raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns]), schema)
 
 
-def _by_header(spark: SparkSession, path: "str | list[str]") -> list[list[str]]:
-    """The files under ``path``, grouped by equal header lines; one small row per file reaches the driver."""
+def _headers(spark: SparkSession, path: "str | list[str]") -> list[tuple[str, list[str]]]:
+    """The column names of every file under ``path``, from its first line that is not blank; one small row per file."""
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("_rid"), "value",
         F.col("_metadata.file_block_start").alias("_block"),
     )
-    heads = lines.where("_block = 0").groupBy("file").agg(F.min_by("value", "_rid").alias("header"))
-    groups = heads.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
-    return [[unquote(file) for file in row["files"]] for row in groups.orderBy("header").collect()]
+    lines = lines.where((F.col("_block") == 0) & F.col("value").rlike(r"[^\x00-\x20]"))
+    # Only numbers are aggregated, so no line is sorted to find the first one.
+    firsts = lines.groupBy("file").agg(F.min("_rid").alias("_rid"))
+    heads = lines.join(F.broadcast(firsts), ["file", "_rid"]).select("file", "value").collect()
+    return [(row["file"], next(csv.reader([row["value"]]))) for row in heads]
+
+
+def _places(header: list[str]) -> list[int]:
+    """Where a file has each trip field; -1 for a field that its header lacks or names twice."""
+    names = [name.lower() for name in header]
+    return [header.index(f) if f in header and names.count(f) == 1 else -1 for f in TRIP_CSV_FIELDS]
 
 
 def read_trip_csv(
@@ -69,35 +76,40 @@ def read_trip_csv(
     """Read landed trip CSV files as text lines with their file, line number and landing time.
 
     Columns are found by header name, in each file's own order, and every field
-    stays text so that parsing decides what is malformed.  ``received`` is an optional
+    stays text so that parsing decides what is malformed.  A header is one line.
+    ``received`` is an optional
     manifest ``(source_file, received_at)`` keyed by Spark's file URI (``file:/...``,
     ``s3a://...``); without it the landing time is the
     file's modification time in UTC.
 
+    All files are read by one scan, whatever their headers: values are read by
+    position, and a small table says where each file has which field.
+
     Line numbers are computed without sorting a whole file in one task: each
     file split is counted, the counts are turned into per-split offsets, and
     a row's number is its split offset plus its position in the split.
     """
-    groups = _by_header(spark, path) or [path]
-    return reduce(DataFrame.union, (_read_trip_files(spark, files, received, multiline) for files in groups))
-
-
-def _read_trip_files(spark: SparkSession, files: "str | list[str]", received: DataFrame | None, multiline: bool) -> DataFrame:
-    """Lines of files that share one header."""
-    raw = spark.read.csv(files, header=True, inferSchema=False, escape='"', multiLine=multiline)
-    fields = [F.col(c).cast("string").alias(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in TRIP_CSV_FIELDS]
+    headers = _headers(spark, path)
+    width = max((len(names) for _, names in headers), default=1)
+    places = spark.createDataFrame([(file, _places(names)) for file, names in headers], "source_file string, _places array<int>")
+    columns = [f"_value{i}" for i in range(width)]
+    raw = spark.read.schema(", ".join(f"{c} string" for c in columns)).csv(path, escape='"', multiLine=multiline)
     rows = raw.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
         F.monotonically_increasing_id().alias("_rid"),
-        *fields,
+        F.array(*columns).alias("_values"),
     )
     splits = rows.groupBy("source_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
     by_file = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(by_file), F.lit(0)))
-    lines = rows.join(splits, ["source_file", "_block"]).withColumn(
-        "line_number", F.col("_offset") + F.col("_rid") - F.col("_first") + F.lit(1)
+    # One row per file split and one per file, so both are broadcast. The header is line 0.
+    lines = (
+        rows.join(F.broadcast(splits), ["source_file", "_block"])
+        .withColumn("line_number", F.col("_offset") + F.col("_rid") - F.col("_first"))
+        .where("line_number > 0")
+        .join(F.broadcast(places), "source_file")
     )
     if received is not None:
         lines = lines.join(received.select("source_file", "received_at"), "source_file", "left")
@@ -106,4 +118,5 @@ def _read_trip_files(spark: SparkSession, files: "str | list[str]", received: Da
         epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
         seconds = (F.unix_micros(F.col("_mtime")) / F.lit(1000000)).cast("decimal(18,6)")
         lines = lines.withColumn("received_at", epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds))
-    return lines.select("source_file", "line_number", F.col("received_at").cast("timestamp_ntz"), *TRIP_CSV_FIELDS)
+    fields = [F.get("_values", F.col("_places")[i]).alias(f) for i, f in enumerate(TRIP_CSV_FIELDS)]
+    return lines.select("source_file", "line_number", F.col("received_at").cast("timestamp_ntz"), *fields)

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from martwright.functions.parsing import parse_timestamp
 from martwright.operators import facts
+from martwright.sources.schemas import TRIP_CSV_FIELDS
 from martwright.sources.tables import load_seed, read_source, read_trip_csv
 
 
@@ -49,3 +50,29 @@ def test_items_repeat_as_both_their_keys_are_ambiguous(spark):
     dates = spark.createDataFrame([], "date_id string, full_date date")
     fact = facts.order_fact(items, customers, products, dates).groupBy("order_id").count().collect()
     assert {r["order_id"]: r["count"] for r in fact} == {"o1": 6, "o2": 4}
+
+
+def test_trip_files_with_many_column_orders_are_one_scan(spark, tmp_path):
+    """Every file has its own column order; the plan must not grow with their number."""
+
+    def read(n):
+        for i in range(n):
+            order = TRIP_CSV_FIELDS[i % 8 :] + TRIP_CSV_FIELDS[: i % 8]
+            if i >= 8:
+                order = order[::-1]
+            (tmp_path / f"{n}").mkdir(exist_ok=True)
+            lines = [order, [f"{c}-{i}" for c in order], [f"{c}-{i}" for c in order[:3]]]
+            (tmp_path / f"{n}" / f"{i:02d}.csv").write_text("\n".join(",".join(line) for line in lines))
+        return read_trip_csv(spark, str(tmp_path / f"{n}"))
+
+    few, many = read(2), read(16)
+    scans = [df._jdf.queryExecution().optimizedPlan().collectLeaves().size() for df in (few, many)]
+    assert scans[0] == scans[1]
+    rows = many.collect()
+    assert len(rows) == 32
+    for row in rows:
+        i = int(row["source_file"][-6:-4])
+        values = [row[c] for c in TRIP_CSV_FIELDS]
+        assert {v for v in values if v} <= {f"{c}-{i}" for c in TRIP_CSV_FIELDS}
+        assert all(v is None or v.startswith(f"{c}-") for c, v in zip(TRIP_CSV_FIELDS, values))
+        assert sum(v is not None for v in values) == (8 if row["line_number"] == 1 else 3)
