@@ -42,6 +42,16 @@ def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(changes.select(*target.columns))
 
 
+def small_keys(rows: DataFrame, key: str, most: int = 5_000_000) -> DataFrame:
+    """The different keys of stored ``rows``, marked for broadcast unless there are more than ``most``.
+
+    A large table joined with them is then not shuffled.  ``most`` keys take
+    about 100 MB of a task's memory.
+    """
+    keys = rows.select(key).distinct()
+    return F.broadcast(keys) if keys.count() <= most else keys
+
+
 def newest_version(df: DataFrame, key: str = "trip_id", order: str = "loaded_at") -> DataFrame:
     """One row per key: the row with the greatest ``order`` (rows tied on it must be identical).
 
