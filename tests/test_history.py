@@ -8,7 +8,9 @@ from martwright.functions import calendar_day
 from martwright.operators import history
 from cases import trip, trips_df
 from tables import data_dir, same_rows
+from martwright.sources.schemas import TRIP_SCHEMA
 from martwright.sources.tables import read_table
+from martwright.streaming import history as stream_history
 
 T1, T2, T3 = T(2024, 1, 10, 2, 0, 0), T(2024, 1, 11, 2, 0, 0), T(2024, 1, 12, 2, 0, 0)
 PICKUP = T(2024, 1, 9, 8, 0, 0)
@@ -143,3 +145,22 @@ def test_newer_rows_and_upsert(spark):
     assert sorted(r.trip_id for r in newer.collect()) == [1, 5, 6]
     merged = {r.trip_id: float(r.fare_amount) for r in history.upsert(target, trips_df(spark, RUN2), "trip_id").collect()}
     assert merged == {1: 11.0, 2: 21.0, 3: 30.0, 4: 40.0, 5: 50.0, 6: 0.0}
+
+
+def test_corrections_rewrite_no_trip_that_stays_as_it_is(spark, tmp_path):
+    """Two batches that touch every bucket store rows of the corrected trips only."""
+    trips = spark.range(400).selectExpr("id as trip_id", "timestamp_ntz'2024-01-02 00:00:00' as loaded_at")
+    for field in TRIP_SCHEMA:
+        if field.name not in trips.columns:
+            trips = trips.withColumn(field.name, F.lit(None).cast(field.dataType))
+    trips = trips.select(*TRIP_SCHEMA.names)
+    at = str(tmp_path / "tables")
+    stream_history.start_history(trips, at)
+    for day in (3, 4):
+        changed = trips.where("trip_id < 60").withColumn("loaded_at", F.lit(f"2024-01-0{day} 00:00:00").cast("timestamp_ntz"))
+        stream_history.apply_corrections(changed, at)
+    stored = spark.read.option("recursiveFileLookup", "true").schema("trip_id long").parquet(at).where("trip_id is not null")
+    assert stored.count() == 400 + 2 * 60 + 3 * 60
+    versions = stream_history.history_table(spark, at)
+    assert versions.count() == 400 + 2 * 60
+    assert versions.where("valid_to is null").select("trip_id").distinct().count() == 400
