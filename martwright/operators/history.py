@@ -93,6 +93,12 @@ def corrected_source(trips: DataFrame, corrections: DataFrame, key: str = "trip_
     return upsert(trips.select(*TRIP_COLUMNS), winning_corrections(trips, corrections, key), key)
 
 
+def replaced(trips: DataFrame, winning: DataFrame, key: str = "trip_id") -> DataFrame:
+    """What ``corrected_source`` returns, from stored ``winning_corrections``; the trips are not shuffled."""
+    kept = trips.select(*TRIP_COLUMNS).join(small_keys(winning, key), key, "left_anti")
+    return kept.unionByName(winning.select(*TRIP_COLUMNS))
+
+
 def incremental_trips(trips: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """The incremental trip fact after one run over ``trips``.
 

@@ -26,7 +26,7 @@ from martwright.operators import history, quality
 from martwright.plans import order_marts, quality_report, trip_load, trip_marts
 from martwright.sources import versions
 from martwright.sources.buckets import BucketedTable
-from martwright.sources.sinks import publish_table
+from martwright.sources.sinks import publish_table, read_published
 
 SUMMARY_SCHEMA = "step string, object_name string, kind string, row_count bigint, status string"
 
@@ -55,7 +55,9 @@ def nightly_run(
     ]
 
     current_at = versions.next_version(spark, f"{location}/current_trips")
-    history.corrected_source(loaded["trips"], corrections).write.mode("errorifexists").parquet(current_at)
+    winning_at = versions.next_version(spark, f"{location}/winning_corrections")
+    history.winning_corrections(loaded["trips"], corrections).write.parquet(winning_at)
+    history.replaced(loaded["trips"], spark.read.parquet(winning_at)).write.mode("errorifexists").parquet(current_at)
     current = spark.read.parquet(current_at)
     rows.append(("correct", "current_trips", "table", current.count(), "COMPLETE"))
 
@@ -67,7 +69,8 @@ def nightly_run(
     past = trip_marts.update_history(current, BucketedTable(f"{location}/history", "trip_id"))
     rows.append(("history", "trip_history", "table", past.count(), "COMPLETE"))
 
-    tests = publish_table(quality_report.quality_report(current, orders), f"{location}/quality_report")
+    fact = read_published(spark, f"{location}/order_marts/order_fact")
+    tests = publish_table(quality_report.quality_report(current, orders, fact), f"{location}/quality_report")
     rows += [("tests", r.test_name, "test", r.failures, r.status) for r in tests.collect()]
     (fresh,) = quality.check_freshness(current, "loaded_at", as_of).collect()
     rows.append(("freshness", "current_trips", "check", fresh.age_seconds, fresh.status))

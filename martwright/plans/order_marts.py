@@ -10,19 +10,18 @@ from martwright.sources.sinks import publish_table, publish_view
 REPORT_SCHEMA = "object_name string, kind string, row_count bigint"
 
 
-def build_order_marts(order_rows: DataFrame) -> dict[str, DataFrame]:
-    """The delivered-order view, three dimensions and the fact, lazily."""
+DIMENSIONS = ("customer_dim", "product_dim", "order_date_dim")
+
+
+def _without_fact(order_rows: DataFrame) -> dict[str, DataFrame]:
     delivered = orders.delivered_orders(order_rows)
-    customers = dimensions.customer_dim(delivered)
-    products = dimensions.product_dim(delivered)
-    dates = dimensions.order_date_dim(delivered)
-    return {
-        "delivered_orders": delivered,
-        "customer_dim": customers,
-        "product_dim": products,
-        "order_date_dim": dates,
-        "order_fact": facts.order_fact(delivered, customers, products, dates),
-    }
+    return {"delivered_orders": delivered} | {name: getattr(dimensions, name)(delivered) for name in DIMENSIONS}
+
+
+def build_order_marts(order_rows: DataFrame) -> dict[str, DataFrame]:
+    """The delivered-order view, three dimensions and the fact; planning the fact stores its ambiguous keys."""
+    models = _without_fact(order_rows)
+    return models | {"order_fact": facts.order_fact(*models.values())}
 
 
 def refresh_order_marts(spark: SparkSession, order_rows: DataFrame, location: str) -> DataFrame:
@@ -31,15 +30,15 @@ def refresh_order_marts(spark: SparkSession, order_rows: DataFrame, location: st
     The fact is built from the stored dimensions, so the published star is
     consistent even if the source changes while the job runs.
     """
-    models = build_order_marts(order_rows)
+    models = _without_fact(order_rows)
     rows = []
     delivered = publish_view(models["delivered_orders"], "delivered_orders")
     rows.append(("delivered_orders", "view", delivered.count()))
     stored = {}
-    for name in ("customer_dim", "product_dim", "order_date_dim"):
+    for name in DIMENSIONS:
         stored[name] = publish_table(models[name], f"{location}/{name}")
         rows.append((name, "table", stored[name].count()))
-    fact = facts.order_fact(models["delivered_orders"], stored["customer_dim"], stored["product_dim"], stored["order_date_dim"])
+    fact = facts.order_fact(models["delivered_orders"], *stored.values())
     fact = publish_table(fact, f"{location}/order_fact")
     rows.append(("order_fact", "table", fact.count()))
     return spark.createDataFrame(rows, REPORT_SCHEMA)

@@ -5,26 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators import history, quality, trip_marts, trips
+from martwright.operators import history, orders, quality, trip_marts, trips
 from martwright.plans.order_marts import build_order_marts
 
 
-def quality_report(trip_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
+def quality_report(trip_rows: DataFrame, order_rows: DataFrame, order_fact: DataFrame | None = None) -> DataFrame:
     """One row per declared test with its failure count and ``pass``/``fail`` status.
 
     All row tests of a table are one aggregate over it, and so are the two tests of
     a key. They are branches of one plan, so a failing test never stops the others.
+    ``order_fact`` is the published fact of these orders; without it the fact is built.
     """
     clean = trips.clean_trips(trip_rows)
     daily = trip_marts.daily_revenue(clean)
     long_daily = trip_marts.long_trip_revenue(trips.long_trips(clean))
-    star = build_order_marts(order_rows)
+    fact = build_order_marts(order_rows)["order_fact"] if order_fact is None else order_fact
     keys = {
         "clean_trips.trip_id": clean,
         "daily_revenue.pickup_date": daily,
         "incremental_trips.trip_id": history.incremental_trips(trip_rows),
         "long_trip_revenue.pickup_date": long_daily,
-        "order_fact.order_id": star["order_fact"],
+        "order_fact.order_id": fact,
     }
     results = [
         quality.count_key_failures(df, name.split(".")[1], f"unique:{name}", f"not_null:{name}") for name, df in keys.items()
@@ -34,7 +35,7 @@ def quality_report(trip_rows: DataFrame, order_rows: DataFrame) -> DataFrame:
     order_tests = {f"not_null:delivered_orders.{c}": F.col(c).isNull() for c in ("payment_value", "price")}
     results += [
         quality.count_failures(clean, trip_tests),
-        quality.count_failures(star["delivered_orders"], order_tests),
-        quality.count_failures(star["order_fact"], {"negative_payments": quality.any_negative(["payment_value"])}),
+        quality.count_failures(orders.delivered_orders(order_rows), order_tests),
+        quality.count_failures(fact, {"negative_payments": quality.any_negative(["payment_value"])}),
     ]
     return quality.quality_summary(results)

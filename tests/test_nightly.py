@@ -1,5 +1,6 @@
 """The daily schedule publishes consistent objects and a rerun changes no published content."""
 
+from martwright.operators import facts
 from martwright.plans import nightly, warehouse
 from martwright.sources.tables import read_table
 from tables import data_dir
@@ -27,3 +28,15 @@ def test_nightly_run_twice(spark, scratch_dir):
         if key[0] in ("trip_marts", "order_marts", "tests", "correct") or key == ("load", "trips"):
             assert second[key] == value, key
     assert second[("history", "trip_history")] == first[("history", "trip_history")]
+
+
+def test_nightly_run_looks_for_ambiguous_order_keys_once(spark, scratch_dir, monkeypatch):
+    folder, keys, found = data_dir("sf0.001"), [], facts._repeated_keys
+    monkeypatch.setattr(facts, "_repeated_keys", lambda dimension, key: keys.append(key) or found(dimension, key))
+    tables = {name: read_table(spark, folder, table) for name, table in {
+        "lines": "trip_csv", "corrections": "trip_corrections", "orders": "order_items", "zones": "taxi_zones"
+    }.items()}
+    nightly.nightly_run(
+        spark, **tables, trips_base=f"{folder}/taxi_trips.parquet", location=scratch_dir, run_id="n", as_of=warehouse.FRESHNESS_AS_OF
+    )
+    assert keys == ["customer_id", "product_id"]
