@@ -67,7 +67,8 @@ def apply_corrections(batch: DataFrame, location: str) -> None:
 
 def _current(spark: SparkSession, location: str) -> DataFrame:
     first, corrected = _first(spark, location), _corrected(location).read(spark)
-    return first.join(history.small_keys(corrected, "trip_id"), "trip_id", "left_anti").unionByName(corrected)
+    unchanged = first.join(history.small_keys(corrected, "trip_id"), "trip_id", "left_anti")
+    return corrected.unionByName(unchanged)
 
 
 def run_corrections(
