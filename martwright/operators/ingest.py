@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions import duration_minutes
 from martwright.functions.parsing import parse_amount, parse_bigint, parse_int, parse_timestamp
-from martwright.operators.skew import salted_join
+from martwright.operators.history import small_keys
 from martwright.sources.schemas import TRIP_COLUMNS, TRIP_CSV_FIELDS
 
 MIN_ROWS = 100
@@ -42,8 +42,11 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     """Every line with each field parsed (NULL when it does not parse) and ``reject_reason``.
 
     ``reject_reason`` names the first field, in CSV field order, that fails;
-    it is NULL for a fully parsed line.  A negative duration is not a failure.
+it is NULL for a fully parsed line.  A negative duration is not a failure.
+    Lines typed before stay as they are, so a load can store them and parse once.
     """
+    if "_p_trip_id" in lines.columns:
+        return lines
     parsed = [FIELD_PARSERS[f](F.col(f)).alias(f"_p_{f}") for f in TRIP_CSV_FIELDS]
     reason = F.coalesce(*[F.when(F.col(f"_p_{f}").isNull(), F.lit(f)) for f in TRIP_CSV_FIELDS])
     out = lines.select("source_file", "line_number", "received_at", F.col("trip_id").alias("raw_trip_id"), *parsed)
@@ -145,28 +148,32 @@ def stored_among(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """The ``trip_id`` values of ``candidates`` that the stored table already holds.
 
     The stored table is the large side: it is projected to its key and
-    semi-joined against the candidates, so adaptive execution can broadcast
-    the (small) candidate ids and scan the stored keys without shuffling them.
+    semi-joined against the candidates, which are broadcast unless there are
+    millions of them, so the stored keys are scanned without shuffling them.
     """
-    return stored.select("trip_id").join(candidates.select("trip_id"), "trip_id", "left_semi").distinct()
+    return stored.select("trip_id").join(small_keys(candidates, "trip_id"), "trip_id", "left_semi").distinct()
 
 
 def plan_trip_load(lines: DataFrame, stored: DataFrame, min_rows: int = MIN_ROWS) -> LoadPlan:
-    """Plan the load of ``lines`` (any number of files) into the ``stored`` trip table."""
+    """Plan the load of ``lines`` (any number of files) into the ``stored`` trip table.
+
+    The plan reads the lines several times: give it persisted ``typed_lines`` to parse them once.
+    """
     gate = batch_row_gate(lines, min_rows)
     passing = gate.where("passes").select("source_file", F.col("received_at").alias("_received"))
-    # A single landed file may hold a large share of the lines: salt the join to its gate row.
-    parsed = salted_join(parsed_trip_lines(lines), passing, "source_file", "inner", salt_columns=["source_file", "line_number"])
+    lines = typed_lines(lines)
+    # One row per landed file is broadcast, so a file with a large share of the lines stays spread over the tasks.
+    parsed = parsed_trip_lines(lines).join(F.broadcast(passing), "source_file")
     values = [c for c in PARSED_COLUMNS if c not in ("source_file", "trip_id")]
     # First parsable line of each (file, trip); _n counts its lines in the file.
     firsts = parsed.groupBy("source_file", "_received", "trip_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min(F.struct(*values)).alias("_v")
     )
-    # The earliest passing file wins a trip: landing time first, then file name.
-    winners = firsts.groupBy("trip_id").agg(F.min(F.struct("_received", "source_file")).alias("_w"))
-    known = stored_among(stored, winners).withColumn("_stored", F.lit(True))
+    # The earliest passing file wins a trip: landing time first, then file name. A trip has one row per file here.
+    winner = F.min(F.struct("_received", "source_file")).over(Window.partitionBy("trip_id"))
+    known = stored_among(stored, parsed_trip_lines(lines)).withColumn("_stored", F.lit(True))
     outcome = (
-        firsts.join(winners, "trip_id")
+        firsts.withColumn("_w", winner)
         .join(known, "trip_id", "left")
         .select(
             "source_file",

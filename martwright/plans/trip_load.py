@@ -22,7 +22,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.ingest import MIN_ROWS, plan_trip_load
+from martwright.operators.ingest import MIN_ROWS, plan_trip_load, typed_lines
 from martwright.sources import versions
 from martwright.sources.schemas import RUN_LOG_SCHEMA, TRIP_SCHEMA
 from martwright.sources.sinks import append_rows
@@ -105,7 +105,8 @@ def ingest_trip_files(
     created_at = created_at or datetime.now()
     create_store(spark, store)
     logged = _read_or_empty(spark, store.run_log, RUN_LOG_SCHEMA).select("source_file")
-    pending = lines.join(logged, "source_file", "left_anti")
+    # Every step below reads the lines, so they are read and parsed once.
+    pending = typed_lines(lines.join(logged, "source_file", "left_anti")).persist()
     pending_files = pending.select("source_file").distinct()
 
     plan = plan_trip_load(pending, stored_trips(spark, store), min_rows)
@@ -137,6 +138,7 @@ def ingest_trip_files(
         clock.alias("created_at"),
     )
     append_rows(entries, store.run_log)
+    pending.unpersist()
     return store
 
 

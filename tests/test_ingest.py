@@ -149,6 +149,21 @@ def test_job_rerun_and_resume(spark, scratch_dir):
     assert sorted(r.status for r in resumed["run_log"].collect()) == sorted(r.status for r in done["run_log"].collect())
 
 
+def test_load_reads_its_lines_once(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+    lines = lines_df(spark, _file("a.csv", 150, T(2024, 1, 6), bad={3}))
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    store = trip_load.LoadStore(f"{scratch_dir}/store")
+    trip_load.ingest_trip_files(spark, lines.mapInArrow(count, lines.schema), store, "run")
+    assert read.value == 150
+    assert trip_load.read_store(spark, store)["trips"].count() == 149
+
+
 def test_csv_reader_round_trip(spark, scratch_dir):
     folder = data_dir("sf0.001")
     table = pd.read_parquet(os.path.join(folder, "trip_csv.parquet"))
