@@ -284,6 +284,23 @@ def mark_incremental(versions: DataFrame, first_load: DataFrame) -> DataFrame:
     return marked.select(*versions.columns, F.coalesce("in_fact", F.lit(False)).alias("in_fact"))
 
 
+def first_versions(trips: DataFrame) -> DataFrame:
+    """The marked versions that a first run over ``trips`` opens, as ``replay_snapshot_by_day`` has them without corrections.
+
+    A trip stored once has one open version, so only ids are shuffled, to find those stored several times.
+    """
+    repeated = trips.groupBy("trip_id").count().where("count > 1").select("trip_id").persist()
+    several = None
+    if not repeated.isEmpty():
+        ids = small_keys(repeated, "trip_id")
+        several = replay_snapshot_by_day(trips.join(ids, "trip_id", "left_semi"), trips.limit(0))
+        several = mark_incremental(several, trips.limit(0).agg(F.max("loaded_at").alias("newest")))
+        trips = trips.join(ids, "trip_id", "left_anti")
+    once = _open_version(trips).select(F.lit(None).cast("date").alias("run_day"), *HISTORY_COLUMNS)
+    once = once.withColumn("in_fact", F.coalesce(is_valid_trip(), F.lit(False)))
+    return once if several is None else once.unionByName(several)
+
+
 def full_refresh_gap(incremental: DataFrame, refreshed: DataFrame, key: str = "trip_id") -> DataFrame:
     """Keys where an incremental table differs from a full refresh: ``missing``, ``extra`` or ``stale``."""
     cols = [c for c in refreshed.columns if c != key]

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.operators import history
 from martwright.operators.trips import clean_trips
 from martwright.sources.buckets import BucketedTable
-from martwright.sources.schemas import TRIP_COLUMNS, TRIP_SCHEMA
+from martwright.sources.schemas import TRIP_COLUMNS
 from martwright.sources.versions import current_version, next_version
 
 
@@ -45,7 +45,7 @@ def start_history(trips: DataFrame, location: str) -> None:
     if not _corrected(location).exists(spark):
         newest = clean_trips(trips).agg(F.max("loaded_at").alias("newest"))
         newest.write.parquet(next_version(spark, f"{location}/first_load"))
-        first = _versioned(spark, trips, spark.createDataFrame([], TRIP_SCHEMA), location)
+        first = history.first_versions(trips)
         first.write.parquet(next_version(spark, f"{location}/first"))
         _corrected(location).replace(spark.createDataFrame([], first.schema))
 

@@ -147,6 +147,16 @@ def test_newer_rows_and_upsert(spark):
     assert merged == {1: 11.0, 2: 21.0, 3: 30.0, 4: 40.0, 5: 50.0, 6: 0.0}
 
 
+def test_first_versions_shuffle_no_trip_that_is_stored_once(spark):
+    trips = trips_df(spark, RUN1)
+    assert "Window" not in history.first_versions(trips)._jdf.queryExecution().toString()
+    for rows in (RUN1, [*RUN1, RUN1[0]]):
+        trips = trips_df(spark, rows)
+        none = spark.createDataFrame([(None,)], "newest timestamp_ntz")
+        replayed = history.mark_incremental(history.replay_snapshot_by_day(trips, trips.limit(0)), none)
+        assert sorted(map(str, history.first_versions(trips).collect())) == sorted(map(str, replayed.collect()))
+
+
 def test_corrections_rewrite_no_trip_that_stays_as_it_is(spark, tmp_path):
     """Two batches that touch every bucket store rows of the corrected trips only."""
     trips = spark.range(400).selectExpr("id as trip_id", "timestamp_ntz'2024-01-02 00:00:00' as loaded_at")
