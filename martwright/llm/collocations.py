@@ -1,21 +1,15 @@
 """Phrases whose words meet more often than chance, mined per language.
 
 Texts are split at punctuation and line ends into pieces, and those into words. The
-corpus is cut into shards. A phrase that is frequent in the whole corpus has its
-share of occurrences in at least one shard, so each shard is mined completely with
-a support lowered to its part of all text. Phrases found so are then counted in
-every shard, exactly. Longer phrases are only looked for where shorter ones are
-frequent.
-
-A shard that does not find a phrase holds it less often than its lowered support. So
-the counts of the shards that do find it, plus the most that the others can hold, bound
-its count in the whole corpus; phrases whose bound misses the support are not counted
-again. The others are passed on as a filter of fixed size, which may let a few more
-through; they are counted and fail the real support.
-
-A shard is bounded, so the lowered support reaches one once there are as many shards
-as the support asks for occurrences. From there on the first pass shuffles a number for
-every phrase of a shard, and the bound is the phrase's own count.
+corpus is cut into shards, which fit in memory and are counted one by one.
+
+No phrase is more frequent than a part of it. So the words are counted first, then the
+pairs of words that are both frequent in the whole corpus, then the phrases of three
+words whose first and last two are a frequent pair, and so on. A shard passes on a
+number for each of its phrases of that length, so what is shuffled grows with the text
+and not with the number of shards. The frequent phrases are known to the next step as
+a filter of fixed size, which may let a few more through. The last step counts the
+phrases themselves and not their hashes, so those fail the support there.
 
 Odd rows: null and empty texts have no words. A null language is ``und``. Repeated
 rows and ids count as often as they occur. An empty table gives no phrases. Other
@@ -44,7 +38,6 @@ _KIND = np.full(256, 2, np.uint8)  # 0: ends a piece, 1: blank, 2: part of a wor
 _KIND[[*b".,;:!?\n\x0b\x0c\r"]] = 0
 _KIND[[*b" \t"]] = 1
 _SLICE_BITS = 1 << 15  # of the filter, in one row
-_ALL_SHARDS = -1  # in place of a bit: what all shards together can hold of a phrase they miss
 _RANKED_PARTS = 64  # of a language, ranked apart first
 
 
@@ -60,11 +53,11 @@ class PhraseParams:
     filter_bits: int = 1 << 26
 
 
-def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[pa.Array, pa.Array, int]]:
-    """Languages, texts and text bytes of one shard after the other.
+def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Languages and texts of one shard after the other.
 
     A shard is only split off once half as much again is there. So no small one is
-    left over at the end, which would find every phrase frequent.
+    left over at the end, which would pass on nearly as many phrases as it has words.
     """
     parts, sizes = [], []
     for batch in batches:
@@ -74,11 +67,11 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tup
             while len(parts) > 1 and sum(sizes) > shard_bytes * 3 // 2:
                 upto = max(1, int(np.searchsorted(np.cumsum(sizes), shard_bytes, "right")))
                 first, parts = parts[:upto], parts[upto:]
-                size, sizes = sum(sizes[:upto]), sizes[upto:]
-                yield *_joined(first), size
+                sizes = sizes[upto:]
+                yield _joined(first)
                 release_memory()
     if parts:
-        yield *_joined(parts), sum(sizes)
+        yield _joined(parts)
     release_memory()
 
 
@@ -124,13 +117,21 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded, np.concatenate(owners), np.concatenate(same_piece))
 
 
-def mine(langs: pa.Array, texts: pa.Array, longest: int, keep: Callable[[np.ndarray, Callable[[], np.ndarray]], np.ndarray]):
-    """Yield the phrases of each length that stay: their languages, texts, hashes and counts.
+class Phrases(NamedTuple):
+    """The different phrases of one length in a shard. ``spell`` gives their languages and texts while they are the latest."""
+
+    length: int
+    hashes: np.ndarray
+    counts: np.ndarray
+    spell: Callable[[], tuple[pa.Array, pa.Array]]
+
 
-    ``keep`` decides by the counts of all different phrases and a function that
-    gives their hashes. A phrase is only counted if those without its first and
-    without its last word stay. First come all languages, with an empty phrase
-    and the number of their words.
+def mine(langs: pa.Array, texts: pa.Array, longest: int, likely: np.ndarray) -> Iterator[Phrases]:
+    """Yield the phrases of each length whose hashes are in the filter, and all that remain of the greatest length.
+
+    A phrase is only counted if those without its first and without its last word
+    are in the filter. First comes an empty phrase for each language, with the
+    number of its words.
     """
     words = split_words(texts)
     if not len(words.spelled):
@@ -141,83 +142,89 @@ def mine(langs: pa.Array, texts: pa.Array, longest: int, keep: Callable[[np.ndar
     spoken = langs.dictionary_encode()
     ids = spoken.indices.to_numpy()[words.text]  # of the phrase that begins at each place
     counts = np.bincount(ids, minlength=len(spoken.dictionary))
-    of_lang, hashes, spelled = np.arange(len(counts)), np.zeros(len(counts), np.uint64), pa.array([b""] * len(counts), pa.binary())
-    yield spoken.dictionary, spelled, hashes, counts
+    hashes = np.zeros(len(counts), np.uint64)
+    yield Phrases(0, hashes, counts, lambda: (spoken.dictionary, pa.array([b""] * len(counts), pa.binary())))
 
     places = np.arange(len(codes), dtype=np.int32)
     for length in range(1, longest + 1):
         keys = pa.array(ids.astype(np.int64) * len(names) + codes[places + (length - 1)]).dictionary_encode()
         ids, distinct = keys.indices.to_numpy(), keys.dictionary.to_numpy()
-        counts = np.bincount(ids, minlength=len(distinct))
+        del keys
+        before, last = np.divmod(distinct, len(names))
+        hashes = mix(hashes[before] * np.uint64(0xA0761D6478BD642F) + name_hashes[last])
+        del before, last
+        if length < longest:
+            stay = np.flatnonzero(_in_filter(likely, hashes))
+            renumbered = np.full(len(distinct), -1, np.int32)
+            renumbered[stay] = np.arange(len(stay))
+            ids, hashes = renumbered[ids], hashes[stay]
+            places, ids = places[ids >= 0], ids[ids >= 0]
+        if not len(places):
+            return
 
-        def hashed(keys: np.ndarray = distinct, before: np.ndarray = hashes) -> np.ndarray:
-            return mix(before[keys // len(names)] * np.uint64(0xA0761D6478BD642F) + name_hashes[keys % len(names)])
+        def spell() -> tuple[pa.Array, pa.Array]:
+            somewhere = np.zeros(len(hashes), np.int32)
+            somewhere[ids] = places
+            spelled = (names.take(pa.array(codes[somewhere + k])) for k in range(length))
+            return langs.take(pa.array(words.text[somewhere])), pc.binary_join_element_wise(*spelled, b" ")
+
+        yield Phrases(length, hashes, np.bincount(ids, minlength=len(hashes)), spell)
 
-        stay = np.flatnonzero(keep(counts, hashed))
-        if not len(stay):
-            return
-        prefix, last = np.divmod(distinct[stay], len(names))
-        word = names.take(pa.array(last))
-        spelled = pc.binary_join_element_wise(spelled.take(pa.array(prefix)), word, b" ") if length > 1 else word
-        of_lang, hashes = of_lang[prefix], hashed(distinct[stay])
-        yield spoken.dictionary.take(pa.array(of_lang)), spelled, hashes, counts[stay]
-
-        renumbered = np.full(len(distinct), -1, np.int32)
-        renumbered[stay] = np.arange(len(stay))
-        ids = renumbered[ids]
-        places, ids = places[ids >= 0], ids[ids >= 0]
         longer = np.append(places[1:] == places[:-1] + 1, False) & words.follows[places]
         places, ids = places[longer], ids[longer]
 
 
-def likely_phrases(documents: DataFrame, total: int, folder: str, params: PhraseParams) -> np.ndarray:
-    """The filter: a bit for the hash of every phrase that can reach the support. Stores sums per bit under ``folder``."""
-    shard_bytes = shard_size(total, params)
+def _in_filter(likely: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bits = hashes % np.uint64(8 * len(likely))
+    return (likely[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def _frequent_hashes(texts: DataFrame, length: int, likely: np.ndarray, shard_bytes: int, support: int) -> DataFrame:
+    """Hashes of the phrases of one length that have the support in all texts. Shorter ones must be in the filter."""
+    shared = texts.sparkSession.sparkContext.broadcast(likely)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for langs, texts, size in _shards(batches, shard_bytes):
-            missed = max(1, -(-params.support * size // total)) - 1  # the most that the shard can hold of a phrase it misses
-            yield pa.RecordBatch.from_pydict({"bit": [_ALL_SHARDS], "above": [missed]})
-            for _, _, hashes, counts in mine(langs, texts, params.longest, lambda counts, _: counts > missed):
-                bits = (hashes % np.uint64(params.filter_bits)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(bits), pa.array(counts.astype(np.int64) - missed)], ["bit", "above"])
-
-    sums = documents.mapInArrow(run, "bit long, above long").groupBy("bit").agg(F.sum("above").alias("above"))
-    sums = stored_table(sums, f"{folder}/likely")
-    missed = sums.where(F.col("bit") == _ALL_SHARDS).first()
-    likely = sums.where((F.col("bit") != _ALL_SHARDS) & (F.col("above") >= params.support - (missed["above"] if missed else 0)))
-    slices = likely.groupBy(F.floor(F.col("bit") / _SLICE_BITS).alias("slice"))
-    found = slices.agg(F.bitmap_construct_agg(F.col("bit") % _SLICE_BITS).alias("bits")).collect()
-    whole = np.zeros((max(1, params.filter_bits // _SLICE_BITS), _SLICE_BITS // 8), np.uint8)
-    for row in found:
-        whole[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
-    return whole.ravel()
-
-
-def shard_size(total: int, params: PhraseParams) -> int:
-    """Bytes of text in a shard."""
-    return max(1, min(params.shard_bytes, -(-total // params.shards)))
+        for langs, texts in _shards(batches, shard_bytes):
+            for found in mine(langs, texts, length, shared.value):
+                if found.length == length:
+                    yield pa.RecordBatch.from_arrays([pa.array(found.hashes.view(np.int64)), pa.array(found.counts)], ["hash", "n"])
+
+    counted = texts.mapInArrow(run, "hash long, n long").repartition("hash")  # few repeat in a shard, so none are summed before
+    return counted.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= support).select("hash")
+
+
+def likely_phrases(texts: DataFrame, folder: str, shard_bytes: int, params: PhraseParams) -> np.ndarray:
+    """The filter: a bit for the hash of every frequent phrase but the longest. Stores the hashes under ``folder``."""
+    likely = np.zeros((-(-params.filter_bits // _SLICE_BITS), _SLICE_BITS // 8), np.uint8)
+    bit = F.pmod("hash", F.lit(8 * likely.size))
+    for length in range(1, params.longest):
+        hashes = _frequent_hashes(texts, length, likely.ravel(), shard_bytes, params.support)
+        hashes = stored_table(hashes, f"{folder}/likely/length={length}")
+        slices = hashes.groupBy(F.floor(bit / _SLICE_BITS).alias("slice"))
+        found = slices.agg(F.bitmap_construct_agg(bit % _SLICE_BITS).alias("bits")).collect()
+        for row in found:
+            likely[row["slice"]] |= np.frombuffer(row["bits"], np.uint8)
+        if not found:
+            break  # nor are there longer ones
+    return likely.ravel()
 
 
 def frequent_phrases(documents: DataFrame, folder: str, params: PhraseParams = PhraseParams()) -> DataFrame:
     """All phrases of at most ``longest`` words with the given support: lang, phrase and n; the empty phrase counts all words.
 
-    The sums of the first pass are stored under ``folder``.
+    Hashes of frequent phrases are stored under ``folder``.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text").cast("long")).alias("n")).first()["n"] or 1
     texts = texts.coalesce(max(params.shards, -(-total // params.shard_bytes)))
-    shard_bytes = shard_size(total, params)
-    shared = documents.sparkSession.sparkContext.broadcast(likely_phrases(texts, total, folder, params))
+    shard_bytes = max(1, min(params.shard_bytes, -(-total // params.shards)))
+    shared = documents.sparkSession.sparkContext.broadcast(likely_phrases(texts, folder, shard_bytes, params))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def likely(_: np.ndarray, hashes: Callable[[], np.ndarray]) -> np.ndarray:
-            bits = hashes() % np.uint64(params.filter_bits)
-            return (shared.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
-        for langs, texts, _ in _shards(batches, shard_bytes):
-            for lang, phrase, _, counts in mine(langs, texts, params.longest, likely):
-                columns = [lang.cast(pa.string()), phrase.cast(pa.string()), pa.array(counts.astype(np.int64))]
+        for langs, texts in _shards(batches, shard_bytes):
+            for found in mine(langs, texts, params.longest, shared.value):
+                lang, phrase = found.spell()
+                columns = [lang.cast(pa.string()), phrase.cast(pa.string()), pa.array(found.counts)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
     counted = texts.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
