@@ -28,7 +28,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,8 @@ _SPACE_MARK = "▁"
 _WORD = re.compile(" +[^ ]*|[^ ]+")
 _MOST_WORDS = 400_000  # remembered per Python worker
 _LONG_WORD = 200
+_SLOT_BITS = 20
+_NEVER = 1 << 62  # in place of a merge's rank: there is none
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,11 @@ class DropoutParams:
     seed: int = 0
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    """The first slot to look for each pair of pieces."""
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+
 class MergeDropout:
     """Segments and decodes texts with one model and one seed."""
 
@@ -77,15 +84,41 @@ class MergeDropout:
         self._index_merges()
 
     def _index_merges(self) -> None:
-        """All pairs of pieces that make a piece, as sorted keys with the result and its place in order of score."""
-        order = {piece: rank for rank, piece in enumerate(sorted(self._ids, key=lambda piece: -self._scores[piece]))}
-        merges = sorted(
-            (self._ids[piece[:cut]] << 32 | self._ids[piece[cut:]], own, order[piece])
-            for piece, own in self._ids.items()
+        """All pairs of pieces that make a piece, with their places in order of score, in a hash table with open slots."""
+        best_first = sorted(self._ids, key=lambda piece: -self._scores[piece])
+        order = {piece: rank for rank, piece in enumerate(best_first)}
+        merges = [
+            (self._ids[piece[:cut]] << 32 | self._ids[piece[cut:]], order[piece])
+            for piece in self._ids
             for cut in range(1, len(piece))
             if piece[:cut] in self._ids and piece[cut:] in self._ids
-        )
-        self._merge_keys, self._merge_ids, self._merge_ranks = np.array(merges, np.int64).T.copy()
+        ]
+        merges.append((-2, _NEVER >> 32))  # stands at the end for all pairs that make nothing
+        self._merge_keys, self._merge_ranks = np.array(merges, np.int64).T.copy()
+        self._of_rank = np.array([self._ids[piece] for piece in best_first], np.int64)
+        self._slots = np.full(1 << _SLOT_BITS, -1, np.int32)
+        left, at = np.arange(len(merges) - 1), _slot(self._merge_keys[:-1])
+        while len(left):
+            free = left[self._slots[at[left]] < 0]
+            self._slots[at[free]] = free
+            left = left[self._slots[at[left]] != left]
+            at[left] = (at[left] + 1) % len(self._slots)
+        self._of_char = -1 - np.arange(0x110000)  # below 0: not a piece
+        singles = [(ord(piece), own) for piece, own in self._ids.items() if len(piece) == 1]
+        if singles:
+            codes, own = np.array(singles).T
+            self._of_char[codes] = own
+
+    def _rank(self, pairs: np.ndarray) -> np.ndarray:
+        """Places in order of score of what the pairs of pieces make."""
+        at = _slot(pairs)
+        found = self._slots[at]
+        other = np.flatnonzero((self._merge_keys[found] != pairs) & (found >= 0))
+        while len(other):  # the slot is taken by another pair, so look at the next one
+            at[other] = (at[other] + 1) % len(self._slots)
+            found[other] = self._slots[at[other]]
+            other = other[(self._merge_keys[found[other]] != pairs[other]) & (found[other] >= 0)]
+        return self._merge_ranks[found]
 
     def _skips(self, keys: np.ndarray, turn: int) -> np.ndarray:
         """Whether the merge that comes up at this turn is skipped, for each word's key."""
@@ -137,52 +170,48 @@ class MergeDropout:
 
     def _segment_together(self, keys: list[tuple[int | None, str]]) -> list[bytes]:
         """Ids of many words with their keys, all or none of them None. Every round takes the best merge from each word's agenda."""
-        sizes = np.array([len(word) for _, word in keys])
-        codes = np.frombuffer("".join(word for _, word in keys).encode("utf-32-le", "surrogatepass"), np.uint32)
-        distinct, place = np.unique(codes, return_inverse=True)
-        known = np.array([self._ids.get(chr(code), -1 - int(code)) for code in distinct], np.int64)  # below 0: not a piece
-        hashes = None if keys[0][0] is None else np.array([key for key, _ in keys], np.uint64)
-        own, pieces = np.repeat(np.arange(len(keys)), sizes), known[place]
-        low = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        high, never = low + 1, np.int64(1) << 62
-
-        def find(spots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """Result and rank of merging the pieces at the spots with their successors."""
-            after = np.minimum(spots + 1, len(own) - 1)
-            wanted = np.where(own[after] == own[spots], pieces[spots] << 32 | pieces[after], -1)
-            wanted[(after == spots) | (pieces[spots] < 0) | (pieces[after] < 0)] = -1
-            at = np.minimum(np.searchsorted(self._merge_keys, wanted), len(self._merge_keys) - 1)
-            fits = self._merge_keys[at] == wanted
-            return self._merge_ids[at], np.where(fits, self._merge_ranks[at] << 32 | low[spots], never)
-
-        merged, ranks = find(np.arange(len(own)))
-        done, turn = [], 0
+        hashes, words = zip(*keys, strict=True)
+        hashes = None if hashes[0] is None else np.array(hashes, np.uint64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        pieces = self._of_char[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        owners = own = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+        low = np.arange(len(own))
+
+        def find(spots: np.ndarray) -> np.ndarray:
+            """Rank and place of merging the pieces at the spots with their successors, which are in the same word."""
+            left, right = pieces[spots], pieces[spots + 1]
+            return self._rank(np.where((left < 0) | (right < 0), -1, left << 32 | right)) << 32 | low[spots]
+
+        ranks = np.full(len(own), _NEVER)
+        inner = np.flatnonzero(own[1:] == own[:-1])
+        ranks[inner] = find(inner)
+        ids = np.full(len(own), _NEVER)  # by place: the piece that begins there in the end
+        turn = 0
         while len(own):
-            begins = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+            ends = np.flatnonzero(np.append(own[1:] != own[:-1], True)) + 1
+            begins = np.append(0, ends[:-1])
             best = np.minimum.reduceat(ranks, begins)
-            lengths = np.diff(np.append(begins, len(own)))
-            taken = np.flatnonzero((ranks == np.repeat(best, lengths)) & (ranks < never))
+            going = best < _NEVER
+            taken = np.flatnonzero(ranks == np.repeat(np.where(going, best, -1), ends - begins))
             skipped = np.zeros(len(taken), bool) if hashes is None else self._skips(hashes[own[taken]], turn)
             turn += 1
-            ranks[taken[skipped]] = never
+            ranks[taken[skipped]] = _NEVER
             taken = taken[~skipped]
-            pieces[taken], high[taken] = merged[taken], high[taken + 1]
-            stays = np.ones(len(own), bool)
+            pieces[taken] = self._of_rank[ranks[taken] >> 32]
+            stays = np.repeat(going, ends - begins)
+            over = np.flatnonzero(~stays)  # nothing left on the agenda
+            ids[low[over]] = pieces[over]
             stays[taken + 1] = False
-            over = np.repeat(best == never, lengths)  # nothing left on the agenda
-            done.append((own[over], pieces[over]))
-            stays &= ~over
-            moved = np.cumsum(stays) - 1
-            spots = moved[taken]
-            own, pieces, low, high, merged, ranks = (a[stays] for a in (own, pieces, low, high, merged, ranks))
+            spots = (np.cumsum(stays) - 1)[taken]
+            stays = np.flatnonzero(stays)
+            own, pieces, low, ranks = own[stays], pieces[stays], low[stays], ranks[stays]
+            ranks[spots] = _NEVER
             around = np.concatenate([spots, spots[spots > 0] - 1])
-            around = around[own[around] == own[np.minimum(around + 1, len(own) - 1)]] if len(own) else around
-            ranks[spots] = never
-            if len(around):
-                merged[around], ranks[around] = find(around)
-        owners, ids = (np.concatenate(parts) for parts in zip(*done, strict=True))
-        order = np.argsort(owners, kind="stable")
-        owners, ids = self._with_bytes(owners[order], ids[order])
+            around = around[around + 1 < len(own)]
+            around = around[own[around] == own[around + 1]]
+            ranks[around] = find(around)
+        kept = np.flatnonzero(ids != _NEVER)
+        owners, ids = self._with_bytes(owners[kept], ids[kept])
         whole = ids.astype("<i4").tobytes()
         ends = (4 * np.cumsum(np.bincount(owners, minlength=len(keys)))).tolist()
         return [whole[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
@@ -211,7 +240,7 @@ class MergeDropout:
     def encode(self, texts: list[str], names: list | None = None) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers. Equal texts vary by their names."""
         split = [_WORD.findall(" " + text) if text else [] for text in texts]
-        words = [word for own in split for word in own]
+        words = list(chain.from_iterable(split))
         seeds = [
             xxhash.xxh64_intdigest(f"{name} {text}".encode("utf-8", "surrogatepass"), self._params.seed)
             for name, text in zip(names or [None] * len(texts), texts, strict=True)
@@ -220,7 +249,7 @@ class MergeDropout:
         ends = np.cumsum(counts)
         places = np.arange(len(words)) - np.repeat(ends - counts, counts)
         keys = mix(np.repeat(np.array(seeds, np.uint64), counts) ^ mix(places.astype(np.uint64) + np.uint64(1)))
-        varied = self._varied(keys, np.array([len(word) for word in words], np.int64))
+        varied = self._varied(keys, np.fromiter(map(len, words), np.int64, len(words)))
         if len(self._known) > _MOST_WORDS:
             self._known.clear()
         new = list(set(compress(words, (~varied).tolist())).difference(self._known))

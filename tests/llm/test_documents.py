@@ -180,6 +180,20 @@ def test_dropout_draws_anew_at_every_place(spark):
     assert len(forms) > 4 and 0.85 < forms[b" the"] / 5000 < 0.91
 
 
+def test_words_segmented_together_equal_those_segmented_alone():
+    processor = MergeDropout(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model", DropoutParams(0.3, 5))
+    chance = np.random.default_rng(8)
+    letters = [*"etaoinshrdlu  ", "é", "ß", "\u2581", "\U0001f600", "\ud800"]  # made-up words, some with a broken character
+    words = ["".join(chance.choice(letters, n)) for n in chance.integers(1, 30, 500)]
+    for keys in (range(1, 501), [None] * 500):
+        keyed = list(zip(keys, words, strict=True))
+        assert processor._segment_together(keyed) == [processor._word_ids(*own) for own in keyed]
+    ids, scores = processor._ids, processor._scores
+    made = processor._rank(np.array([ids["t"] << 32 | ids["h"], ids["h"] << 32 | ids["e"], ids["th"] << 32 | ids["th"], -1]))
+    assert made[0] < made[2] and made[1] < made[2] and made[2] == made[3]  # the last two make no piece
+    assert (made[0] < made[1]) == (scores["th"] > scores["he"])
+
+
 def test_long_texts_and_space_marks_have_the_models_own_ids():
     from sentencepiece import SentencePieceProcessor
 
